@@ -108,7 +108,7 @@ def history_horizon_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_GRID_CTE = f"""
+SQL_AREA_GRID = f"""
 areas AS (SELECT DISTINCT area FROM clean_load),
 grid AS (
   SELECT a.area, t.ts, CASE WHEN t.ts <= {SQL_CUTOFF} THEN l.load END AS load,
@@ -117,7 +117,7 @@ grid AS (
   LEFT JOIN clean_load l ON l.area = a.area AND l.ts = t.ts
 )"""
 
-HISTORY_HORIZON_SPLIT_SQL = sql_with(SQL_CLEAN_LOAD, _GRID_CTE) + """
+HISTORY_HORIZON_SPLIT_SQL = sql_with(SQL_CLEAN_LOAD, SQL_AREA_GRID) + """
 SELECT area, ts, load, is_history FROM grid
 """
 
@@ -314,14 +314,14 @@ def seasonal_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_SLOTS_CTE = """
+SQL_SLOTS = """
 slots AS (SELECT DISTINCT TRY_CAST(replace(date, ' ', 'T') AS TIMESTAMPTZ) AS ts FROM forecast_slots)"""
-_BASE_CTE = f"""
+SQL_BASELINE = f"""
 base AS (
   SELECT area, {_sql_key('ts')}, avg(load) AS estimated_load, count(load) AS n_loads
   FROM clean_load WHERE ts <= {SQL_CUTOFF} GROUP BY ALL
 )"""
-_SMF_CTE = f"""
+SQL_SEASONAL_FORECAST = f"""
 smf AS (
   SELECT a.area, s.ts, b.estimated_load AS forecast, coalesce(b.n_loads, 0) AS n_history
   FROM (SELECT DISTINCT area FROM clean_load) a CROSS JOIN slots s
@@ -330,7 +330,7 @@ smf AS (
    AND b.minute = minute({_U.format('s.ts')})
 )"""
 
-SEASONAL_MEAN_FORECAST_SQL = sql_with(SQL_CLEAN_LOAD, _SLOTS_CTE, _BASE_CTE, _SMF_CTE) + """
+SEASONAL_MEAN_FORECAST_SQL = sql_with(SQL_CLEAN_LOAD, SQL_SLOTS, SQL_BASELINE, SQL_SEASONAL_FORECAST) + """
 SELECT area, ts, forecast, n_history FROM smf
 """
 
@@ -340,13 +340,13 @@ def baseline_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     return bl.baseline_residual(load(spark, data_dir), line(spark, data_dir))
 
 
-_BR_CTE = """
+SQL_RESIDUAL = """
 br AS (
   SELECT g.area, g.ts, g.load, b.estimated_load, g.load - b.estimated_load AS loadDiff
   FROM grid g LEFT JOIN base b USING (area, week, day, hour, minute)
 )"""
 
-BASELINE_RESIDUAL_SQL = sql_with(SQL_CLEAN_LOAD, _GRID_CTE, _BASE_CTE, _BR_CTE) + """
+BASELINE_RESIDUAL_SQL = sql_with(SQL_CLEAN_LOAD, SQL_AREA_GRID, SQL_BASELINE, SQL_RESIDUAL) + """
 SELECT area, ts, load, estimated_load, loadDiff FROM br
 """
 
@@ -356,8 +356,8 @@ def baseline_residual_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return bl.baseline_residual_compat(load(spark, data_dir), line(spark, data_dir))
 
 
-BASELINE_RESIDUAL_COMPAT_SQL = sql_with(SQL_CLEAN_LOAD, _GRID_CTE) + """
-, g0 AS (
+SQL_RESIDUAL_COMPAT = """
+g0 AS (
   SELECT *, contains(nfc_normalize(area), 'Métropole') AS metro,
          CASE WHEN contains(nfc_normalize(area), 'Métropole') THEN load
               ELSE coalesce(load, 0.0) END AS load0
@@ -367,9 +367,14 @@ b0 AS (
   SELECT area, week, day, hour, minute,
          avg(CASE WHEN metro AND NOT is_history THEN NULL ELSE load0 END) AS estimated_load
   FROM g0 GROUP BY ALL
-)
-SELECT area, ts, load0, estimated_load, load0 - estimated_load AS loadDiff
-FROM g0 JOIN b0 USING (area, week, day, hour, minute)
+),
+brc AS (
+  SELECT area, ts, load0, estimated_load, load0 - estimated_load AS loadDiff
+  FROM g0 JOIN b0 USING (area, week, day, hour, minute)
+)"""
+
+BASELINE_RESIDUAL_COMPAT_SQL = sql_with(SQL_CLEAN_LOAD, SQL_AREA_GRID, SQL_RESIDUAL_COMPAT) + """
+SELECT area, ts, load0, estimated_load, loadDiff FROM brc
 """
 
 
@@ -436,7 +441,7 @@ def national_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_NBF_CTE = """
+SQL_NATIONAL_FORECAST = """
 nbf AS (
   SELECT s.ts,
          CASE WHEN count(f.forecast) = count(f.area) THEN sum(f.forecast) END AS national_forecast,
@@ -447,7 +452,7 @@ nbf AS (
 )"""
 
 NATIONAL_BASELINE_FORECAST_SQL = sql_with(
-    SQL_CLEAN_LOAD, _SLOTS_CTE, _BASE_CTE, _SMF_CTE, _NBF_CTE
+    SQL_CLEAN_LOAD, SQL_SLOTS, SQL_BASELINE, SQL_SEASONAL_FORECAST, SQL_NATIONAL_FORECAST
 ) + """
 SELECT ts, national_forecast, n_regions FROM nbf
 """
@@ -473,7 +478,7 @@ def template_fill_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEMPLATE_FILL_BASELINE_SQL = sql_with(
-    SQL_CLEAN_LOAD, _SLOTS_CTE, _BASE_CTE, _SMF_CTE, _NBF_CTE
+    SQL_CLEAN_LOAD, SQL_SLOTS, SQL_BASELINE, SQL_SEASONAL_FORECAST, SQL_NATIONAL_FORECAST
 ) + """
 SELECT t.date, n.national_forecast AS pred_France
 FROM forecast_template t
@@ -523,10 +528,10 @@ def holiday_load_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_HIST_CTE = f"""
+SQL_COMPLETE_HISTORY = f"""
 hist AS (SELECT * FROM br WHERE ts <= {SQL_CUTOFF} AND loadDiff IS NOT NULL)"""
 
-HOLIDAY_LOAD_EFFECT_SQL = sql_with(SQL_CLEAN_LOAD, _GRID_CTE, _BASE_CTE, _BR_CTE, _HIST_CTE) + f"""
+HOLIDAY_LOAD_EFFECT_SQL = sql_with(SQL_CLEAN_LOAD, SQL_AREA_GRID, SQL_BASELINE, SQL_RESIDUAL, SQL_COMPLETE_HISTORY) + f"""
 SELECT area, (vacances_zone_a OR vacances_zone_b OR vacances_zone_c) AS on_holiday,
        avg(loadDiff) AS mean_loadDiff, count(*) AS n_rows
 FROM hist h JOIN (SELECT * FROM school_holidays WHERE date >= DATE '2017-02-13') c
@@ -546,7 +551,7 @@ def target_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-TARGET_SCALER_SQL = sql_with(SQL_CLEAN_LOAD, _GRID_CTE, _BASE_CTE, _BR_CTE, _HIST_CTE) + """
+TARGET_SCALER_SQL = sql_with(SQL_CLEAN_LOAD, SQL_AREA_GRID, SQL_BASELINE, SQL_RESIDUAL, SQL_COMPLETE_HISTORY) + """
 SELECT area, count(*) AS n_rows, avg(loadDiff) AS mean,
        CASE WHEN stddev_pop(loadDiff) = 0 THEN 1.0 ELSE stddev_pop(loadDiff) END AS scale
 FROM hist GROUP BY area
@@ -568,7 +573,7 @@ def baseline_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-BASELINE_ERROR_SQL = sql_with(SQL_CLEAN_LOAD, _GRID_CTE, _BASE_CTE, _BR_CTE, _HIST_CTE) + """
+BASELINE_ERROR_SQL = sql_with(SQL_CLEAN_LOAD, SQL_AREA_GRID, SQL_BASELINE, SQL_RESIDUAL, SQL_COMPLETE_HISTORY) + """
 SELECT area, count(*) AS n_rows, avg(loadDiff * loadDiff) AS mse,
        sqrt(avg(loadDiff * loadDiff)) AS rmse, avg(abs(loadDiff)) AS mae, avg(load) AS mean_load,
        CASE WHEN avg(load) = 0 THEN NULL ELSE sqrt(avg(loadDiff * loadDiff)) / avg(load) END AS rel_rmse
