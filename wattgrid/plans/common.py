@@ -26,9 +26,19 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_load(load_raw(spark, data_dir))
 
 
+_LINES: dict[tuple[str, str, str], DataFrame] = {}
+
+
 def line(spark: SparkSession, data_dir: str, cutoff: str = config.CUTOFF_UTC) -> DataFrame:
-    """The materialised timeline of history and horizon instants."""
-    return timeline(load_raw(spark, data_dir), slots_raw(spark, data_dir), cutoff)
+    """The materialised timeline of history and horizon instants.
+
+    It is checkpointed once per application and input folder and reused by
+    every step of a job, instead of rescanning the load for each step.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, cutoff)
+    if key not in _LINES:
+        _LINES[key] = timeline(load_raw(spark, data_dir), slots_raw(spark, data_dir), cutoff)
+    return _LINES[key]
 
 
 # DuckDB building blocks for the reference SQL of the jobs. Times are compared
