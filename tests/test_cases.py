@@ -192,3 +192,15 @@ def test_scaler_population_deviation(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,)], "v double")
     sd = df.select(F.stddev_pop("v")).first()[0]
     assert sd == pytest.approx(math.sqrt(2 / 3), abs=1e-6)
+
+
+def test_shard_weights_average_by_row_count(spark):
+    from wattgrid.models.sharded import average
+
+    rows = [("A", 0, 1, [2, 1], [[1.0, 3.0], [10.0]]), ("A", 1, 3, [2, 1], [[5.0, 7.0], [2.0]])]
+    df = spark.createDataFrame(
+        rows, "entity string, shard int, n_rows long, layer_sizes array<int>, params array<array<double>>"
+    )
+    got = average(df).first()
+    assert got.params == [[4.0, 6.0], [4.0]]
+    assert got.layer_sizes == [2, 1]
