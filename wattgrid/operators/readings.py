@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattgrid import config
 from wattgrid.functions.timefn import on_slot_grid, slot_floor, whole_minutes_between
@@ -11,22 +12,47 @@ from wattgrid.functions.timefn import on_slot_grid, slot_floor, whole_minutes_be
 READING_KEY = ["numer_sta", "date"]
 
 
+def station_attributes(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per station with its text attributes (constant per station).
+
+    Taken from a ``distinct`` (hash aggregation keyed on the text values, no
+    string buffers), so the large input is never sorted; the final pick per
+    station runs on the few distinct rows.
+    """
+    few = df.select("numer_sta", *cols).distinct()
+    return few.groupBy("numer_sta").agg(*[F.max(c).alias(c) for c in cols])
+
+
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields
+            if f.name not in READING_KEY and isinstance(f.dataType, T.StringType)]
+
+
 def latest_versions(ingested: DataFrame, with_count: bool = False) -> DataFrame:
     """One row per (station, date): the version received last.
 
-    An aggregation with ``max_by`` rather than a ranking window, so each task
-    keeps only its current winner per key before the shuffle. Rows equal in
-    station, date and arrival time are copies, so ties are harmless.
+    Each numeric column is taken with its own ``max_by(value, received_at)``,
+    so every aggregation buffer is fixed-width: Spark uses hash aggregation
+    with a partial combine before the shuffle instead of sorting the readings.
+    Rows equal in station, date and arrival time are copies, so ties are
+    harmless. Text attributes (department, region) are constant per station
+    and are joined back from a per-station table.
     """
-    payload = [c for c in ingested.columns if c not in READING_KEY]
-    aggs = [F.max_by(F.struct(*payload), F.col("received_at")).alias("_v")]
-    if with_count:
-        aggs.append(F.count_distinct("received_at").alias("n_versions"))
-    out = ingested.groupBy(*READING_KEY).agg(*aggs)
-    cols = [F.col(f"_v.{c}").alias(c) if c not in READING_KEY else F.col(c) for c in ingested.columns]
+    text = _text_columns(ingested)
+    numeric = [c for c in ingested.columns if c not in READING_KEY + ["received_at"] + text]
+    source, extra = ingested, []
     if with_count:
-        cols.append("n_versions")
-    return out.select(*cols)
+        # Collapse exact copies first; then each row is one version.
+        source = ingested.groupBy(*READING_KEY, "received_at").agg(*[F.max(c).alias(c) for c in numeric])
+        extra = [F.count(F.lit(1)).alias("n_versions")]
+    latest = source.groupBy(*READING_KEY).agg(
+        F.max("received_at").alias("received_at"),
+        *[F.max_by(c, "received_at").alias(c) for c in numeric],
+        *extra,
+    )
+    if text:
+        latest = latest.join(station_attributes(ingested, text), "numer_sta", "left")
+    return latest.select(*ingested.columns, *(["n_versions"] if with_count else []))
 
 
 def classify_versions(raw: DataFrame, known_departments: DataFrame) -> DataFrame:
@@ -36,9 +62,8 @@ def classify_versions(raw: DataFrame, known_departments: DataFrame) -> DataFrame
     superseded (a later version of the same station and date exists), ok.
     ``known_departments`` has one column ``CODDEP`` and is small.
     """
-    versions = raw.groupBy("numer_sta", "date", "received_at").agg(
-        F.count(F.lit(1)).alias("n_copies"), F.first("code_dep").alias("code_dep")
-    )
+    versions = raw.groupBy("numer_sta", "date", "received_at").agg(F.count(F.lit(1)).alias("n_copies"))
+    versions = versions.join(station_attributes(raw, ["code_dep"]), "numer_sta", "left")
     latest = F.max("received_at").over(Window.partitionBy(*READING_KEY))
     deps = F.broadcast(known_departments.select(F.col("CODDEP").alias("_dep")).distinct())
     out = versions.withColumn("_latest", latest).join(deps, F.col("code_dep") == F.col("_dep"), "left")

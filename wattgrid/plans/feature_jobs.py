@@ -114,9 +114,9 @@ def metro_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame) -> D
     weights = sj.department_weights(spark, data_dir).select(
         F.col("CODDEP").alias("_dep"), "ratio"
     ).checkpoint()
-    station_dep = rd.latest_versions(readings(spark, data_dir)).groupBy(
-        F.col("numer_sta").alias("station")
-    ).agg(F.max("code_dep").alias("_dep"))
+    station_dep = rd.station_attributes(readings(spark, data_dir), ["code_dep"]).select(
+        F.col("numer_sta").alias("station"), F.col("code_dep").alias("_dep")
+    )
     station_ratio = station_dep.join(F.broadcast(weights), "_dep").select("station", "ratio")
     series = series.join(station_ratio, "station", "left")
     resid = bl.baseline_residual(ld, tl).select(

@@ -259,18 +259,17 @@ def station_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station with its region, department, altitude and reading span."""
     raw = raw_readings(spark, data_dir)
     per_date = raw.groupBy("numer_sta", "date").agg(
-        F.count(F.lit(1)).alias("_rows"), F.max("nom_reg").alias("_reg"),
-        F.max("code_dep").alias("_dep"), F.max("altitude").alias("_alt"),
+        F.count(F.lit(1)).alias("_rows"), F.max("altitude").alias("_alt"),
     )
     out = per_date.groupBy("numer_sta").agg(
-        F.max("_reg").alias("_reg"), F.max("_dep").alias("code_dep"),
         F.max("_alt").alias("altitude"), F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_dates"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+    attrs = rd.station_attributes(raw.withColumn("nom_reg", nfc("nom_reg")), ["nom_reg", "code_dep"])
+    out = out.join(attrs, "numer_sta", "left")
     return out.select(
-        "numer_sta", nfc("_reg").alias("nom_reg"), "code_dep", "altitude", "n_rows", "n_dates",
-        "first_date", "last_date",
+        "numer_sta", "nom_reg", "code_dep", "altitude", "n_rows", "n_dates", "first_date", "last_date",
     )
 
 
@@ -287,11 +286,9 @@ def unknown_department_stations(spark: SparkSession, data_dir: str) -> DataFrame
     raw = raw_readings(spark, data_dir)
     deps = broadcast_if_small(departments(spark, data_dir).select(F.col("CODDEP").alias("code_dep")))
     unknown = raw.join(deps, "code_dep", "left_anti")
-    out = unknown.groupBy("numer_sta").agg(
-        F.max("code_dep").alias("code_dep"), F.max("nom_reg").alias("_reg"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    return out.select("numer_sta", "code_dep", nfc("_reg").alias("nom_reg"), "n_rows")
+    counts = unknown.groupBy("numer_sta").agg(F.count(F.lit(1)).alias("n_rows"))
+    attrs = rd.station_attributes(unknown.withColumn("nom_reg", nfc("nom_reg")), ["code_dep", "nom_reg"])
+    return counts.join(attrs, "numer_sta").select("numer_sta", "code_dep", "nom_reg", "n_rows")
 
 
 UNKNOWN_DEPARTMENT_STATIONS_SQL = """
@@ -304,11 +301,11 @@ GROUP BY numer_sta
 def metro_station_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metro's station: rows, its region, agreement, and how many metros share it."""
     metros = read_table(spark, data_dir, "metro_stations")
-    per_station = raw_readings(spark, data_dir).groupBy(F.col("numer_sta").alias("station")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max("nom_reg").alias("_reg")
-    )
-    wanted = broadcast_if_small(metros.select("station").distinct())
-    per_station = per_station.join(wanted, "station", "left_semi")
+    wanted = broadcast_if_small(metros.select(F.col("station").alias("numer_sta")).distinct())
+    raw = raw_readings(spark, data_dir).join(wanted, "numer_sta", "left_semi")
+    counts = raw.groupBy("numer_sta").agg(F.count(F.lit(1)).alias("n_rows"))
+    attrs = rd.station_attributes(raw, ["nom_reg"]).withColumnRenamed("nom_reg", "_reg")
+    per_station = counts.join(attrs, "numer_sta").withColumnRenamed("numer_sta", "station")
     sharing = F.count(F.lit(1)).over(Window.partitionBy("station"))
     out = metros.withColumn("n_sharing", sharing).join(per_station, "station", "left")
     station_region = nfc("_reg")
@@ -374,9 +371,7 @@ def station_grid_from(latest: DataFrame, weights: DataFrame, tl: DataFrame) -> D
     Only a reading whose time equals a timeline instant fills a row; the
     department weight is attached per station (null for unknown departments).
     """
-    stations = latest.groupBy("numer_sta").agg(
-        F.max("nom_reg").alias("region"), F.max("code_dep").alias("code_dep")
-    )
+    stations = rd.station_attributes(latest, ["nom_reg", "code_dep"]).withColumnRenamed("nom_reg", "region")
     w = F.broadcast(weights.select(F.col("CODDEP").alias("code_dep"), "ratio"))
     stations = stations.join(w, "code_dep", "left").select("region", "numer_sta", "ratio")
     grid = densify(stations, tl)
