@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattgrid import config
+from wattgrid.functions.joins import broadcast_if_small
 
 
 def is_missing(col: str):
@@ -46,8 +47,9 @@ def apply_mask(df: DataFrame, wide_mask: DataFrame, key: str, measures=config.ME
     """Null out measures the mask drops for the row's region.
 
     Regions missing from the mask keep every measure. The mask has one row
-    per region, so it is broadcast.
+    per region and should be materialised (written or checkpointed); it is
+    broadcast after a size check.
     """
-    joined = df.join(F.broadcast(wide_mask.withColumnRenamed("region", key)), key, "left")
+    joined = df.join(broadcast_if_small(wide_mask.withColumnRenamed("region", key)), key, "left")
     cols = {m: F.when(F.coalesce(F.col(f"keep_{m}"), F.lit(True)), F.col(m)) for m in measures}
     return joined.withColumns(cols).drop(*[f"keep_{m}" for m in measures])

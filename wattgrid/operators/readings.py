@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattgrid import config
+from wattgrid.functions.joins import broadcast_if_small
 from wattgrid.functions.timefn import on_slot_grid, slot_floor, whole_minutes_between
 
 READING_KEY = ["numer_sta", "date"]
@@ -51,7 +52,9 @@ def latest_versions(ingested: DataFrame, with_count: bool = False) -> DataFrame:
         *extra,
     )
     if text:
-        latest = latest.join(station_attributes(ingested, text), "numer_sta", "left")
+        # One row per station: materialised, then broadcast after a size check.
+        attrs = station_attributes(ingested, text).checkpoint()
+        latest = latest.join(broadcast_if_small(attrs), "numer_sta", "left")
     return latest.select(*ingested.columns, *(["n_versions"] if with_count else []))
 
 
@@ -63,7 +66,8 @@ def classify_versions(raw: DataFrame, known_departments: DataFrame) -> DataFrame
     ``known_departments`` has one column ``CODDEP`` and is small.
     """
     versions = raw.groupBy("numer_sta", "date", "received_at").agg(F.count(F.lit(1)).alias("n_copies"))
-    versions = versions.join(station_attributes(raw, ["code_dep"]), "numer_sta", "left")
+    attrs = station_attributes(raw, ["code_dep"]).checkpoint()
+    versions = versions.join(broadcast_if_small(attrs), "numer_sta", "left")
     latest = F.max("received_at").over(Window.partitionBy(*READING_KEY))
     deps = F.broadcast(known_departments.select(F.col("CODDEP").alias("_dep")).distinct())
     out = versions.withColumn("_latest", latest).join(deps, F.col("code_dep") == F.col("_dep"), "left")

@@ -14,9 +14,10 @@ def department_weights(departments: DataFrame, station_departments: DataFrame) -
     Only departments with at least one station count toward the region total.
     Both inputs are small: one row per department.
     """
+    # The station side is derived from the readings; adaptive execution sizes
+    # it at run time and broadcasts it when small.
     kept = departments.join(
-        F.broadcast(station_departments.select(F.col("code_dep").alias("CODDEP")).distinct()),
-        "CODDEP", "left_semi",
+        station_departments.select(F.col("code_dep").alias("CODDEP")).distinct(), "CODDEP", "left_semi",
     )
     totals = kept.groupBy("CODREG").agg(F.sum("PTOT").alias("region_ptot"))
     out = kept.join(F.broadcast(totals), "CODREG")

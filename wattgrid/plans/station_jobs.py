@@ -24,7 +24,7 @@ from wattgrid.operators.timeline import densify
 from wattgrid.plans import load_jobs
 from wattgrid.plans.common import SQL_CLEAN_LOAD, line, sql_with
 from wattgrid.session import run_folder
-from wattgrid.sources.tables import departments, metro_stations, read_table, readings
+from wattgrid.sources.tables import departments, ingest_readings, metro_stations, read_table, readings
 
 M = config.MEASURES
 
@@ -376,7 +376,9 @@ def station_grid_from(latest: DataFrame, weights: DataFrame, tl: DataFrame) -> D
     stations = stations.join(w, "code_dep", "left").select("region", "numer_sta", "ratio")
     grid = densify(stations, tl)
     obs = latest.select(F.col("numer_sta"), F.col("date").alias("ts"), *M)
-    return grid.join(obs, ["numer_sta", "ts"], "left")
+    # Both sides hashed by station: the join, and the per-station gap-filling
+    # windows after it, then need no further shuffle of the grid.
+    return grid.repartition("numer_sta").join(obs.repartition("numer_sta"), ["numer_sta", "ts"], "left")
 
 
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,8 +529,11 @@ def region_load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def metro_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metro's station readings on the timeline (station series built once)."""
     metros = metro_stations(spark, data_dir)
-    latest = rd.latest_versions(readings(spark, data_dir))
     stations = metros.select("station").distinct()
+    # Only the metros' few stations are deduplicated, not every reading.
+    wanted = broadcast_if_small(stations.select(F.col("station").alias("numer_sta")))
+    raw = raw_readings(spark, data_dir).join(wanted, "numer_sta", "left_semi")
+    latest = rd.latest_versions(ingest_readings(raw))
     grid = densify(stations, line(spark, data_dir))
     obs = latest.select(F.col("numer_sta").alias("station"), F.col("date").alias("ts"), *M)
     series = grid.join(obs, ["station", "ts"], "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattgrid import config
+from wattgrid.functions.joins import broadcast_if_small
 from wattgrid.functions.text import nfc
 from wattgrid.sources.schemas import TABLES
 
@@ -20,24 +21,49 @@ def nan_to_null(col: str):
     return F.when(~F.isnan(c), c)
 
 
-def ingest_readings(raw: DataFrame) -> DataFrame:
+def region_spellings(raw: DataFrame) -> DataFrame:
+    """Each distinct region spelling with its NFC form, materialised.
+
+    One column is scanned and reduced to a handful of rows before the
+    (JVM-side) normaliser runs, so it runs once per spelling, not per row.
+    """
+    return raw.select("nom_reg").distinct().withColumn("_nfc", nfc("nom_reg")).checkpoint()
+
+
+def ingest_readings(raw: DataFrame, lookup: bool = True, spellings: DataFrame | None = None) -> DataFrame:
     """Keep the used reading columns, normalise region names, turn NaN into null.
 
-    One output row per input row; station ids and codes stay text.
+    One output row per input row; station ids and codes stay text. With
+    ``lookup`` the NFC form comes from a materialised table of the distinct
+    spellings, broadcast after a size check, so the projection over the
+    readings stays deterministic and filters still reach the scan. Streams,
+    which cannot join to their own distinct values, normalise row by row.
     """
+    source = raw
+    if lookup:
+        table = spellings if spellings is not None else region_spellings(raw)
+        source = raw.join(broadcast_if_small(table), "nom_reg", "left")
     cols = []
     for name in config.READING_COLUMNS:
         if name == "nom_reg":
-            cols.append(nfc("nom_reg").alias("nom_reg"))
+            cols.append((F.col("_nfc") if lookup else nfc("nom_reg")).alias("nom_reg"))
         elif name in config.DOUBLE_MEASURES:
             cols.append(nan_to_null(name).alias(name))
         else:
             cols.append(F.col(name))
-    return raw.select(*cols)
+    return source.select(*cols)
+
+
+_SPELLINGS: dict[tuple[str, str], DataFrame] = {}
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_readings(read_table(spark, data_dir, "station_readings"))
+    """Ingested readings of ``data_dir`` (spellings table built once per folder)."""
+    raw = read_table(spark, data_dir, "station_readings")
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _SPELLINGS:
+        _SPELLINGS[key] = region_spellings(raw)
+    return ingest_readings(raw, spellings=_SPELLINGS[key])
 
 
 def departments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def reading_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -
 
 def latest_versions_updates(stream: DataFrame) -> DataFrame:
     """Per (station, date), the version with the latest arrival time so far."""
-    ingested = ingest_readings(stream)
+    ingested = ingest_readings(stream, lookup=False)
     agg = ingested.groupBy("numer_sta", "date").agg(
         F.max_by(F.struct(*READING_PAYLOAD), F.col("received_at")).alias("_v")
     )
@@ -118,7 +118,7 @@ def bucket_updates(stream: DataFrame) -> DataFrame:
     A correction adds a version; the averages are recomputed from the latest
     version of each date, so the older one no longer counts.
     """
-    ingested = ingest_readings(stream).withColumn("slot", slot_floor("date"))
+    ingested = ingest_readings(stream, lookup=False).withColumn("slot", slot_floor("date"))
     version = F.struct("date", "received_at", *config.MEASURES)
     return ingested.groupBy("numer_sta", "slot").agg(F.collect_set(version).alias("versions"))
 
