@@ -204,3 +204,21 @@ def test_shard_weights_average_by_row_count(spark):
     got = average(df).first()
     assert got.params == [[4.0, 6.0], [4.0]]
     assert got.layer_sizes == [2, 1]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_entity_folders_keep_names_and_replace_on_rerun(spark, tmp_path, fmt):
+    from pyspark.sql import types as T
+
+    from wattgrid.sources.entity_tables import read_entity_tables, write_entity_tables
+
+    # Invented area names with accents, spaces, an apostrophe and digits.
+    rows = [("Île d'Été", 1, 1.5), ("Val de Loire 2", 2, None), ("007", 3, 3.0)]
+    schema = T.StructType([T.StructField("area", T.StringType()), T.StructField("k", T.IntegerType()),
+                           T.StructField("v", T.DoubleType())])
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "tables")
+    write_entity_tables(df, path, "area", fmt)
+    write_entity_tables(df, path, "area", fmt)
+    got = sorted(tuple(r) for r in read_entity_tables(spark, path, schema, "area", fmt).collect())
+    assert got == sorted(rows)

@@ -11,31 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_entity_tables(df: DataFrame, path: str, entity_col: str = "entity") -> None:
+def write_entity_tables(df: DataFrame, path: str, entity_col: str = "entity",
+                        fmt: str = "parquet") -> None:
     """Write ``df`` as one folder per entity, replacing those entities' old folders.
 
     Dynamic partition overwrite replaces exactly the entities present in
-    ``df``; nothing is appended to an earlier copy.
+    ``df``; nothing is appended to an earlier copy. ``fmt`` is ``parquet`` or
+    ``csv`` (with a header line, no index column).
     """
-    (
+    writer = (
         df.repartition(entity_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(entity_col)
-        .parquet(path)
     )
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.parquet(path)
 
 
 def read_entity_tables(spark: SparkSession, path: str, schema: T.StructType,
-                       entity_col: str = "entity") -> DataFrame:
+                       entity_col: str = "entity", fmt: str = "parquet") -> DataFrame:
     """Read every entity folder back with the declared schema.
 
     The entity column comes from the folder names and is typed as text, so
-    names that look like numbers are not converted.
+    names that look like numbers are not converted. Hidden and checkpoint
+    folders (names starting with ``.`` or ``_``) are skipped by the reader.
     """
-    df = spark.read.schema(schema).parquet(path)
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        df = reader.option("header", True).option("enforceSchema", False).csv(path)
+    else:
+        df = reader.parquet(path)
     return df.select(*[f.name for f in schema.fields])
 
-
-def entity_first(schema: T.StructType, entity_col: str = "entity") -> list[str]:
-    return [entity_col] + [f.name for f in schema.fields if f.name != entity_col]
