@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from wattgrid import config
 from wattgrid.functions.joins import broadcast_if_small
 from wattgrid.functions.text import nfc
+from wattgrid.session import configure
 from wattgrid.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema.
+
+    Every job reads through here, so the session settings the jobs rely on
+    (UTC time zone for all calendar features, adaptive execution) are
+    applied first.
+    """
+    configure(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
