@@ -27,6 +27,11 @@ def spark():
     s.stop()
 
 
+@pytest.fixture(scope="session")
+def root_dir():
+    return data_root()
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")

@@ -3,11 +3,8 @@ and that no job pairs rows by a cartesian product."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
-from conftest import data_root
 from wattgrid.plans import feature_jobs, load_jobs, station_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -27,14 +24,14 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_preparation_stays_in_the_jvm_without_pairing_joins(spark, job):
-    plan = _plan(job(spark, os.path.join(data_root(), "sf0.001")))
+def test_preparation_stays_in_the_jvm_without_pairing_joins(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
     assert not any(node in plan for node in PYTHON_NODES)
     assert not any(node in plan for node in PAIRING_NODES)
 
 
-def test_reading_scan_is_pruned_to_used_columns(spark):
-    plan = _plan(station_jobs.readings_latest(spark, os.path.join(data_root(), "sf0.001")))
+def test_reading_scan_is_pruned_to_used_columns(spark, small_dir):
+    plan = _plan(station_jobs.readings_latest(spark, small_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "station_readings" in line]
     assert scans
     for line in scans:
@@ -42,22 +39,22 @@ def test_reading_scan_is_pruned_to_used_columns(spark):
             assert unused not in line
 
 
-def test_latest_versions_use_hash_aggregation(spark):
-    plan = _plan(station_jobs.readings_latest(spark, os.path.join(data_root(), "sf0.001")))
+def test_latest_versions_use_hash_aggregation(spark, small_dir):
+    plan = _plan(station_jobs.readings_latest(spark, small_dir))
     big = [line for line in plan.splitlines() if "max_by" in line]
     assert big and all("HashAggregate" in line for line in big)
 
 
-def test_filter_on_readings_reaches_the_scan(spark):
+def test_filter_on_readings_reaches_the_scan(spark, small_dir):
     from pyspark.sql import functions as F
 
     from wattgrid.sources.tables import readings
 
-    df = readings(spark, os.path.join(data_root(), "sf0.001")).filter(F.col("numer_sta") == "01001")
+    df = readings(spark, small_dir).filter(F.col("numer_sta") == "01001")
     assert "PushedFilters: [IsNotNull(numer_sta), EqualTo(numer_sta,01001)]" in _plan(df)
 
 
-def test_interpolation_shuffles_the_grid_once_by_station(spark):
-    plan = _plan(station_jobs.interpolate_stations(spark, os.path.join(data_root(), "sf0.001")))
+def test_interpolation_shuffles_the_grid_once_by_station(spark, small_dir):
+    plan = _plan(station_jobs.interpolate_stations(spark, small_dir))
     above_windows = plan.split("SortMergeJoin")[0]
     assert "Exchange" not in above_windows
