@@ -27,7 +27,7 @@ from wattgrid.plans.common import SQL_CLEAN_LOAD, line, load, sql_with
 from wattgrid.plans.load_jobs import attach_holidays, holiday_calendar
 from wattgrid.session import run_folder
 from wattgrid.sources.entity_tables import read_entity_tables, write_entity_tables
-from wattgrid.sources.tables import readings
+from wattgrid.sources.tables import metro_stations, readings
 
 M = config.MEASURES
 FLAGS = ["vacances_zone_a", "vacances_zone_b", "vacances_zone_c"]
@@ -111,10 +111,13 @@ def metro_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame) -> D
     series = sj.metro_filled(spark, data_dir, mask=mask)
     areas = ld.select(F.col("area").alias("metro")).distinct()
     series = series.join(areas, "metro", "left_semi")
-    weights = sj.department_weights(spark, data_dir).select(
-        F.col("CODDEP").alias("_dep"), "ratio"
-    ).checkpoint()
-    station_dep = rd.station_attributes(readings(spark, data_dir), ["code_dep"]).select(
+    weights = sj._weights(spark, data_dir).select(F.col("CODDEP").alias("_dep"), "ratio")
+    # Departments of the metros' own stations only, not of every station.
+    metro_ids = broadcast_if_small(
+        metro_stations(spark, data_dir).select(F.col("station").alias("numer_sta")).distinct()
+    )
+    metro_raw = sj.raw_readings(spark, data_dir).join(metro_ids, "numer_sta", "left_semi")
+    station_dep = rd.station_attributes(metro_raw, ["code_dep"]).select(
         F.col("numer_sta").alias("station"), F.col("code_dep").alias("_dep")
     )
     station_ratio = station_dep.join(F.broadcast(weights), "_dep").select("station", "ratio")

@@ -381,8 +381,15 @@ def station_grid_from(latest: DataFrame, weights: DataFrame, tl: DataFrame) -> D
     return grid.repartition("numer_sta").join(obs.repartition("numer_sta"), ["numer_sta", "ts"], "left")
 
 
+_WEIGHTS: dict[tuple[str, str], DataFrame] = {}
+
+
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return department_weights(spark, data_dir).checkpoint()
+    """Department weights, materialised once per application and input folder."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _WEIGHTS:
+        _WEIGHTS[key] = department_weights(spark, data_dir).checkpoint()
+    return _WEIGHTS[key]
 
 
 def station_grid(spark: SparkSession, data_dir: str) -> DataFrame:
