@@ -63,7 +63,7 @@ def seasonal_key(ts, with_week: bool = True) -> dict[str, Column]:
 
 
 def cyclic(col, period: float) -> Column:
-    """sin(2*pi*x/period); sine only, as in the original features."""
+    """sin(2*pi*x/period); sine only, so a period's two halves can share a value."""
     return F.sin(F.lit(2.0 * math.pi) * _c(col).cast("double") / F.lit(float(period)))
 
 

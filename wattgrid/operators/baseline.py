@@ -67,7 +67,7 @@ def baseline_residual(load: DataFrame, line: DataFrame, cutoff: str = config.CUT
 
 def baseline_residual_compat(load: DataFrame, line: DataFrame, cutoff: str = config.CUTOFF_UTC,
                              with_week: bool = True) -> DataFrame:
-    """The original script's baseline: for regions, unknown loads count as zero.
+    """Compatibility-mode baseline: for regions, unknown loads count as zero.
 
     A region's missing, null and horizon loads become 0 and enter the seasonal
     mean over all its timeline instants; metros keep the default behaviour.

@@ -33,7 +33,7 @@ def weighted_rollup(stations: DataFrame, keys: list[str], weight: str = "ratio",
 
     Default: ``sum(w * v) / sum(w)`` over stations where both are known, null
     when none are. Compat: the plain ``sum(w * v)`` with unknowns counted as
-    zero, as the original script did; it agrees with the default only when the
+    zero (compatibility mode); it agrees with the default only when the
     known weights total 1.
     """
     w = F.col(weight)

@@ -155,7 +155,7 @@ def region_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_features_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region feature tables with the original script's sums and zero-filled baseline."""
+    """Region feature tables in compatibility mode: plain weighted sums, zero-filled baseline."""
     folder = run_folder(spark, "region_features_compat")
     mask = write_mask(spark, data_dir, folder)
     write_entity_tables(region_feature_rows(spark, data_dir, mask, compat=True), f"{folder}/region")

@@ -352,7 +352,7 @@ SELECT area, ts, load, estimated_load, loadDiff FROM br
 
 
 def baseline_residual_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original script's baseline, where a region's unknown loads count as 0."""
+    """Compatibility-mode baseline, where a region's unknown loads count as 0."""
     return bl.baseline_residual_compat(load(spark, data_dir), line(spark, data_dir))
 
 

@@ -506,7 +506,7 @@ WEIGHTED_WEATHER_ROLLUP_SQL = _rollup_sql(compat=False)
 
 
 def weighted_weather_rollup_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regional weather as the original plain weighted sum (unknowns count as 0)."""
+    """Regional weather as a plain weighted sum, unknowns counted as 0 (compatibility mode)."""
     return regional_weather(spark, data_dir, compat=True).select("region", "ts", *M)
 
 
