@@ -15,20 +15,33 @@ from pyspark.sql import functions as F
 
 
 def _anchors(df: DataFrame, key: list[str], order: str, cols: list[str]) -> DataFrame:
+    """Previous and next known value and position of every measure.
+
+    Values and positions are separate primitive columns: the window operator
+    is interpreted row by row, and building a struct per row and measure
+    costs more than the second column.
+    """
     up = Window.partitionBy(*key).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy(*key).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
     exprs = {}
     for c in cols:
-        known = F.when(F.col(c).isNotNull(), F.struct(F.col(order).alias("p"), F.col(c).cast("double").alias("v")))
-        exprs[f"_prev_{c}"] = F.last(known, ignorenulls=True).over(up)
-        exprs[f"_next_{c}"] = F.last(known, ignorenulls=True).over(down)
+        value = F.col(c).cast("double")
+        pos = F.when(F.col(c).isNotNull(), F.col(order))
+        exprs[f"_pv_{c}"] = F.last(value, ignorenulls=True).over(up)
+        exprs[f"_pp_{c}"] = F.last(pos, ignorenulls=True).over(up)
+        exprs[f"_nv_{c}"] = F.last(value, ignorenulls=True).over(down)
+        exprs[f"_np_{c}"] = F.last(pos, ignorenulls=True).over(down)
     return df.withColumns(exprs)
 
 
+def _helpers(cols: list[str]) -> list[str]:
+    return [f"_{kind}_{c}" for c in cols for kind in ("pv", "pp", "nv", "np")]
+
+
 def _between(c: str, order: str):
-    prev, nxt = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
-    step = (F.col(order) - prev["p"]).cast("double") / (nxt["p"] - prev["p"]).cast("double")
-    return prev["v"] + (nxt["v"] - prev["v"]) * step
+    pv, pp, nv, np_ = (F.col(f"_{kind}_{c}") for kind in ("pv", "pp", "nv", "np"))
+    step = (F.col(order) - pp).cast("double") / (np_ - pp).cast("double")
+    return pv + (nv - pv) * step
 
 
 def interpolate_linear(df: DataFrame, key: list[str], order: str, cols: list[str]) -> DataFrame:
@@ -40,15 +53,14 @@ def interpolate_linear(df: DataFrame, key: list[str], order: str, cols: list[str
     a = _anchors(df, key, order, cols)
     filled = {}
     for c in cols:
-        prev, nxt = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
+        pp, np_ = F.col(f"_pp_{c}"), F.col(f"_np_{c}")
         filled[c] = F.coalesce(
             F.col(c).cast("double"),
-            F.when(prev.isNotNull() & nxt.isNotNull(), _between(c, order))
-            .when(prev.isNotNull(), prev["v"])
-            .otherwise(nxt["v"]),
+            F.when(pp.isNotNull() & np_.isNotNull(), _between(c, order))
+            .when(pp.isNotNull(), F.col(f"_pv_{c}"))
+            .otherwise(F.col(f"_nv_{c}")),
         )
-    helper = [f"_{d}_{c}" for c in cols for d in ("prev", "next")]
-    return a.withColumns(filled).drop(*helper)
+    return a.withColumns(filled).drop(*_helpers(cols))
 
 
 def interpolate_limited(df: DataFrame, key: list[str], order: str, cols: list[str],
@@ -61,11 +73,10 @@ def interpolate_limited(df: DataFrame, key: list[str], order: str, cols: list[st
     a = _anchors(df, key, order, cols)
     filled = {}
     for c in cols:
-        prev, nxt = F.col(f"_prev_{c}"), F.col(f"_next_{c}")
-        reach = prev.isNotNull() & ((F.col(order) - prev["p"]) <= limit)
+        pp, np_ = F.col(f"_pp_{c}"), F.col(f"_np_{c}")
+        reach = pp.isNotNull() & ((F.col(order) - pp) <= limit)
         filled[c] = F.coalesce(
             F.col(c).cast("double"),
-            F.when(reach & nxt.isNotNull(), _between(c, order)).when(reach, prev["v"]),
+            F.when(reach & np_.isNotNull(), _between(c, order)).when(reach, F.col(f"_pv_{c}")),
         )
-    helper = [f"_{d}_{c}" for c in cols for d in ("prev", "next")]
-    return a.withColumns(filled).drop(*helper)
+    return a.withColumns(filled).drop(*_helpers(cols))
