@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattgrid.functions.joins import broadcast_if_small
 from wattgrid.llm.common import staged, table
 
 SEED_WORDS = 4
@@ -186,12 +187,12 @@ def unioned(parts: list[DataFrame]) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item."""
-    found = leaks(docs, benchmark, text).select(F.col("key").alias("_leaked")).distinct()
-    return docs.join(found, F.xxhash64(docs[text]) == found["_leaked"], "left_anti")
+    found = staged(leaks(docs, benchmark, text).select(F.col("key").alias("_leaked")).distinct(), "leaks")
+    return docs.join(broadcast_if_small(found), F.xxhash64(docs[text]) == F.col("_leaked"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that hold a benchmark item, with the item, its score and the passage."""
+    """Documents that hold a benchmark item, with the item, its score and the passage's first word."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     found = leaks(docs, table(spark, data_dir, "benchmark"))
-    return docs.select("doc_id", F.xxhash64("text").alias("key")).join(found, "key").drop("key")
+    return docs.select("doc_id", F.xxhash64("text").alias("key")).join(broadcast_if_small(found.drop("passage")), "key").drop("key")

@@ -82,9 +82,9 @@ def votes() -> Column:
     )
 
 
-def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Per row of ``docs``: ``row`` (its columns but the text), the measures and the votes."""
-    row = F.struct(*[docs[c] for c in docs.columns if c != text])
+def measured(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Per row of ``docs``: ``row`` (its columns, the text only if asked for), the measures and the votes."""
+    row = F.struct(*[docs[c] for c in docs.columns if c != text or keep_text])
     return with_measures(docs.select(row.alias("row"), docs[text].alias("text"))).withColumn("votes", votes())
 
 
@@ -129,8 +129,8 @@ def probability(votes: Column, weights: Column) -> Column:
     return 1 / (1 + F.exp(-F.aggregate(added, weights[0], lambda a, b: a + b)))
 
 
-def judged(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: ``row`` (its other columns), measures, ``quality``, ``kept``.
+def judged(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """One row per row of ``docs``: ``row`` (as of ``measured``), measures, ``quality``, ``kept``.
 
     A text of under 50 words, or with over half of its words in repeated
     three-word windows, fails outright; the others are kept when their
@@ -138,7 +138,7 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
     on the texts that do not fail outright. An empty table gives an
     empty result; repeated rows are judged alike.
     """
-    rows = staged(measured(docs, text), "quality")
+    rows = staged(measured(docs, text, keep_text), "quality")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     weights = rule_weights(rows.where(~failed)).first()
     values = F.array(*[F.lit(float(w)) for w in (weights["weights"] if weights else [0.0] * 15)])
@@ -148,10 +148,8 @@ def judged(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def kept_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is kept; rows of equal texts share their fate."""
-    verdicts = judged(docs.select(F.xxhash64(docs[text]).alias("_key"), docs[text].alias("text")))
-    kept = verdicts.where("kept").select("row._key").distinct()
-    return docs.join(kept, F.xxhash64(docs[text]) == kept["_key"], "left_semi")
+    """The rows of ``docs`` whose text is kept."""
+    return judged(docs, text, keep_text=True).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
