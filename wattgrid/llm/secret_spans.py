@@ -29,7 +29,7 @@ MIN_ASSIGNED = 6
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 ORDINARY_TEXTS = 2000  # texts that the ordinary model is fitted on
-SMOOTHING = 20.0  # transitions, spread evenly, that every character is taken to have been seen with
+SMOOTHING = 20.0  # transitions at which a character's own count as much as those of all characters
 MIN_LOG_RATIO = 12.0
 MASK = "[secret]"
 
@@ -78,24 +78,32 @@ def transitions(strings: DataFrame) -> DataFrame:
 
 
 def log_probabilities(counts: DataFrame) -> np.ndarray:
-    """Log probability of each character after each other one, over ``ALPHABET``."""
-    table = np.full((len(ALPHABET), len(ALPHABET)), SMOOTHING / len(ALPHABET))
+    """Log probability of each character after each other one, over ``ALPHABET``.
+
+    After characters that were seldom seen, it tends to how common a character is
+    anywhere; each is taken to have been seen once more than it was.
+    """
+    seen = np.zeros((len(ALPHABET), len(ALPHABET)))
     for a, b, n in counts.collect():
         if a in ALPHABET and b in ALPHABET:
-            table[ALPHABET.index(a), ALPHABET.index(b)] += n
-    return np.log(table / table.sum(axis=1, keepdims=True))
+            seen[ALPHABET.index(a), ALPHABET.index(b)] += n
+    anywhere = (seen.sum(axis=0) + 1) / (seen.sum() + len(ALPHABET))
+    return np.log((seen + SMOOTHING * anywhere) / (seen.sum(axis=1, keepdims=True) + SMOOTHING))
 
 
 def fitted(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Log ratio of each transition: random strings against ordinary words.
 
     Random strings are the known secrets of all texts. Ordinary words come from
-    ``ORDINARY_TEXTS`` texts drawn by hash, less those with known secrets.
+    ``ORDINARY_TEXTS`` texts drawn by hash, less those with known secrets, and
+    stand in at least two different ones.
     """
     texts = docs.select(F.coalesce(docs[text], F.lit("")).alias("text"))
     random = texts.select(F.explode(known_secrets(F.col("text"))["value"]).alias("value")).distinct()
     plain = texts.orderBy(F.xxhash64("text")).limit(ORDINARY_TEXTS).where(F.size(known_secrets(F.col("text"))) == 0)
-    ordinary = plain.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_-]{4,}"), F.lit(0))).alias("value"))
+    words = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_-]{4,}"), F.lit(0)))
+    # A string of one text only may itself be random.
+    ordinary = plain.select(F.xxhash64("text").alias("of"), words.alias("value")).groupBy("value").agg(F.count_distinct("of").alias("n")).where("n > 1")
     return log_probabilities(transitions(random)) - log_probabilities(transitions(ordinary))
 
 
