@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattgrid import config
 from wattgrid.operators.timeline import clean_load, timeline
-from wattgrid.sources.tables import read_table
+from wattgrid.sources.tables import input_version, read_table
 
 
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,16 +26,17 @@ def load(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_load(load_raw(spark, data_dir))
 
 
-_LINES: dict[tuple[str, str, str], DataFrame] = {}
+_LINES: dict[tuple, DataFrame] = {}
 
 
 def line(spark: SparkSession, data_dir: str, cutoff: str = config.CUTOFF_UTC) -> DataFrame:
     """The materialised timeline of history and horizon instants.
 
-    It is checkpointed once per application and input folder and reused by
-    every step of a job, instead of rescanning the load for each step.
+    It is checkpointed once and reused by every step of a job, instead of
+    rescanning the load for each step, for as long as the input files are the same.
     """
-    key = (spark.sparkContext.applicationId, data_dir, cutoff)
+    version = input_version(spark, data_dir, "load_history", "forecast_slots")
+    key = (spark.sparkContext.applicationId, data_dir, cutoff, version)
     if key not in _LINES:
         _LINES[key] = timeline(load_raw(spark, data_dir), slots_raw(spark, data_dir), cutoff)
     return _LINES[key]

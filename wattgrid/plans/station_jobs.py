@@ -24,7 +24,7 @@ from wattgrid.operators.timeline import densify
 from wattgrid.plans import load_jobs
 from wattgrid.plans.common import SQL_CLEAN_LOAD, line, sql_with
 from wattgrid.session import run_folder
-from wattgrid.sources.tables import departments, ingest_readings, metro_stations, read_table, readings
+from wattgrid.sources.tables import departments, ingest_readings, input_version, metro_stations, read_table, readings
 
 M = config.MEASURES
 
@@ -381,12 +381,12 @@ def station_grid_from(latest: DataFrame, weights: DataFrame, tl: DataFrame) -> D
     return grid.repartition("numer_sta").join(obs.repartition("numer_sta"), ["numer_sta", "ts"], "left")
 
 
-_WEIGHTS: dict[tuple[str, str], DataFrame] = {}
+_WEIGHTS: dict[tuple, DataFrame] = {}
 
 
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Department weights, materialised once per application and input folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """Department weights, materialised once while the input files are the same."""
+    key = (spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir, "departments", "station_readings"))
     if key not in _WEIGHTS:
         _WEIGHTS[key] = department_weights(spark, data_dir).checkpoint()
     return _WEIGHTS[key]

@@ -49,6 +49,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         .option("header", True)
         .option("sep", sep)
         .option("nullValue", null)
+        .option("escape", '"')  # quotes inside a value are doubled
         .option("enforceSchema", False)
         .csv(path)
     )

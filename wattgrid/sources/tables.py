@@ -23,6 +23,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
+    """Changes whenever a file of the named tables is added, removed or rewritten.
+
+    Results that are kept between jobs carry it in their key. Only the file
+    listing is read, through Spark, so it works on any store.
+    """
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "modificationTime", "length")
+    return tuple(files.agg(F.count("path"), F.bit_xor(mark)).first())
+
+
 def nan_to_null(col: str):
     c = F.col(col)
     return F.when(~F.isnan(c), c)
@@ -61,13 +73,13 @@ def ingest_readings(raw: DataFrame, lookup: bool = True, spellings: DataFrame |
     return source.select(*cols)
 
 
-_SPELLINGS: dict[tuple[str, str], DataFrame] = {}
+_SPELLINGS: dict[tuple, DataFrame] = {}
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingested readings of ``data_dir`` (spellings table built once per folder)."""
+    """Ingested readings of ``data_dir`` (spellings table built once while its files are the same)."""
     raw = read_table(spark, data_dir, "station_readings")
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir, "station_readings"))
     if key not in _SPELLINGS:
         _SPELLINGS[key] = region_spellings(raw)
     return ingest_readings(raw, spellings=_SPELLINGS[key])

@@ -146,11 +146,14 @@ def bucket_stream(spark: SparkSession, source: str, state: str) -> DataFrame:
 # --------------------------------------------------------------------------- national load
 
 def national_updates(stream: DataFrame) -> DataFrame:
-    """Per instant, the set of (region, load) pairs seen so far (repeats count once)."""
-    rows = stream.withColumn("ts", parse_offset_time("date")).filter(
-        F.col("ts").isNotNull() & ~is_metro("area")
+    """Per instant, the set of (region, load) pairs seen so far (repeats count once).
+
+    Instants at which only metros have rows stay, with an empty set.
+    """
+    rows = stream.withColumn("ts", parse_offset_time("date")).filter(F.col("ts").isNotNull()).select(
+        "ts", F.when(~is_metro("area"), F.struct("area", "load")).alias("of_region")
     )
-    return rows.groupBy("ts").agg(F.collect_set(F.struct("area", "load")).alias("loads"))
+    return rows.groupBy("ts").agg(F.collect_set("of_region").alias("loads"))
 
 
 def _national_writer(sink: str):
