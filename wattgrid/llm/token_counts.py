@@ -2,7 +2,9 @@
 
 Texts are cut into pre-tokens, which a byte-level tokenizer encodes one by one.
 Each distinct pre-token is encoded once; its number of pieces is joined to how
-often it stands in each document, and the products are summed.
+often it stands in each document, and the products are summed. The pre-tokens that
+are entries of the tokenizer's own vocabulary, a table of fixed size, are joined
+where the texts are read, so that only the others are shuffled.
 """
 
 from __future__ import annotations
@@ -26,9 +28,19 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 TEXTS_AT_ONCE = 20_000_000  # characters whose pre-tokens are counted together before they are shuffled
 
 
-def frequencies(texts: DataFrame, special: list[str]) -> DataFrame:
+def vocabulary_pieces(tokenizer_path: str) -> dict[str, int]:
+    """The number of pieces of every vocabulary entry that is a pre-token."""
+    t, whole = tokenizer(tokenizer_path), regex.compile(PRE_TOKENS)
+    words = [w for w in t.decode_batch([[i] for i in range(t.get_vocab_size(with_added_tokens=False))]) if whole.fullmatch(w) and "\ufffd" not in w]
+    return {w: len(e) for w, e in zip(words, t.encode_batch_fast(words, add_special_tokens=False))}
+
+
+def frequencies(texts: DataFrame, special: list[str], known: dict[str, int]) -> DataFrame:
     """For each pre-token: the texts (column n) that it stands in, and how often in each.
 
+    Those in ``known`` are summed up at once: the rows of the empty pre-token have
+    each text's number of such pieces.
+
     One row covers a pre-token in all texts that a task reads together, so even
     the commonest word has few rows. ``special`` strings are pre-tokens of their own.
     """
@@ -40,20 +52,29 @@ def frequencies(texts: DataFrame, special: list[str]) -> DataFrame:
         parts = marks.split(text)  # every second part is a special string
         return Counter(parts[1::2]) + sum((Counter(cut.findall(p)) for p in parts[::2]), Counter())
 
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
     def flush(held: dict[str, tuple[list[int], list[int]]]) -> pa.RecordBatch:
         places, counts = zip(*held.values())
         return pa.RecordBatch.from_arrays([pa.array(held), pa.array(places, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))],
                                           ["pre_token", "n", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = defaultdict(lambda: ([], [])), 0
+        held, size, pieces_of = defaultdict(lambda: ([], [])), 0, shared.value.get
         for b in batches:
             for n, text in zip(b.column("n").to_pylist(), b.column("text")):
                 text = text.as_py() or ""
+                done = 0
                 for word, times in pre_tokens(text).items():
-                    places, counts = held[word]
-                    places.append(n)
-                    counts.append(times)
+                    if pieces := pieces_of(word):
+                        done += pieces * times
+                    else:
+                        places, counts = held[word]
+                        places.append(n)
+                        counts.append(times)
+                if done:
+                    held[""][0].append(n)
+                    held[""][1].append(done)
                 size += len(text)
                 if size > TEXTS_AT_ONCE:
                     yield flush(held)
@@ -84,9 +105,10 @@ def counted(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFra
     row = F.struct(*[docs[c] for c in docs.columns if c != text])
     texts = docs.select(row.alias("row"), F.monotonically_increasing_id().alias("n"), docs[text].alias("text"))
     special = [t.content for t in tokenizer(tokenizer_path).get_added_tokens_decoder().values()]
-    found = staged(frequencies(texts, special), "tokens")
-    joined = found.join(piece_counts(found, tokenizer_path), "pre_token").select("pieces", F.explode(F.arrays_zip("n", "times")).alias("at"))
-    sums = joined.groupBy("at.n").agg(F.sum(F.col("pieces") * F.col("at.times")).alias("n_tokens"))
+    found = staged(frequencies(texts, special, vocabulary_pieces(tokenizer_path)), "tokens")
+    summed, other = found.where("pre_token = ''").withColumn("pieces", F.lit(1)), found.where("pre_token <> ''")
+    joined = other.join(piece_counts(other, tokenizer_path), "pre_token").unionByName(summed)
+    sums = joined.select("pieces", F.explode(F.arrays_zip("n", "times")).alias("at")).groupBy("at.n").agg(F.sum(F.col("pieces") * F.col("at.times")).alias("n_tokens"))
     sizes = texts.select("row", "n", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return sizes.join(sums, "n", "left").select("row", "n_bytes", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"))
 
