@@ -13,12 +13,13 @@ import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm.common import staged, table
+from wattgrid.llm.common import table
 from wattgrid.llm.tokens import tokenizer
 
 TOKEN_LIMIT = 1024
@@ -86,15 +87,27 @@ def frequencies(texts: DataFrame, special: list[str], known: dict[str, int]) ->
     return texts.select("n", "text").mapInArrow(count, "pre_token string, n array<long>, times array<int>")
 
 
-def piece_counts(pre_tokens: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The number of pieces of each distinct pre-token."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(tokenizer_path).encode_batch_fast
+def weighed(found: DataFrame, tokenizer_path: str) -> DataFrame:
+    """(n, n_tokens): the pieces that each text gets from the pre-tokens of ``found``.
+
+    All rows of a pre-token come to one task, next to each other, so it is encoded
+    once and joined there to its frequencies. Sums per text are dealt out evenly.
+    """
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, pieces = tokenizer(tokenizer_path).encode_batch_fast, {}
         for b in batches:
-            pieces = [len(e) for e in encode(b.column(0).to_pylist(), add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(pieces, pa.int32())], ["pre_token", "pieces"])
+            words = b.column("pre_token").to_pylist()
+            new = list({w: None for w in words if w not in pieces})
+            pieces = {w: pieces[w] for w in words[:1] if w in pieces} | {w: len(e) for w, e in zip(new, encode(new, add_special_tokens=False))} | {"": 1}
+            times = b.column("times")
+            each = np.repeat([pieces[w] for w in words], times.value_lengths().to_numpy())
+            texts, place = np.unique(b.column("n").flatten().to_numpy(), return_inverse=True)
+            sums = np.bincount(place, weights=each * times.flatten().to_numpy(), minlength=len(texts)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(texts), pa.array(sums)], ["n", "n_tokens"])
 
-    return pre_tokens.select("pre_token").distinct().mapInArrow(count, "pre_token string, pieces int")
+    spread = F.when(F.col("pre_token") == "", F.col("n")[0]).otherwise(0)
+    together = found.repartition("pre_token", spread).sortWithinPartitions("pre_token")
+    return together.mapInArrow(weigh, "n long, n_tokens long")
 
 
 def counted(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -105,10 +118,8 @@ def counted(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFra
     row = F.struct(*[docs[c] for c in docs.columns if c != text])
     texts = docs.select(row.alias("row"), F.monotonically_increasing_id().alias("n"), docs[text].alias("text"))
     special = [t.content for t in tokenizer(tokenizer_path).get_added_tokens_decoder().values()]
-    found = staged(frequencies(texts, special, vocabulary_pieces(tokenizer_path)), "tokens")
-    summed, other = found.where("pre_token = ''").withColumn("pieces", F.lit(1)), found.where("pre_token <> ''")
-    joined = other.join(piece_counts(other, tokenizer_path), "pre_token").unionByName(summed)
-    sums = joined.select("pieces", F.explode(F.arrays_zip("n", "times")).alias("at")).groupBy("at.n").agg(F.sum(F.col("pieces") * F.col("at.times")).alias("n_tokens"))
+    found = frequencies(texts, special, vocabulary_pieces(tokenizer_path))
+    sums = weighed(found, tokenizer_path).groupBy("n").agg(F.sum("n_tokens").alias("n_tokens"))
     sizes = texts.select("row", "n", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return sizes.join(sums, "n", "left").select("row", "n_bytes", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"))
 
