@@ -10,7 +10,8 @@ where the texts are read, so that only the others are shuffled.
 from __future__ import annotations
 
 import os
-from collections import Counter, defaultdict
+from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ TOKEN_LIMIT = 1024
 
 # Byte-level tokenizers of this family cut texts by this pattern before they merge bytes.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TEXTS_AT_ONCE = 20_000_000  # characters whose pre-tokens are counted together before they are shuffled
+TEXTS_AT_ONCE = 60_000_000  # characters whose pre-tokens are counted together before they are shuffled
 
 
 def vocabulary_pieces(tokenizer_path: str) -> dict[str, int]:
@@ -55,13 +56,22 @@ def frequencies(texts: DataFrame, special: list[str], known: dict[str, int]) ->
 
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
-    def flush(held: dict[str, tuple[list[int], list[int]]]) -> pa.RecordBatch:
-        places, counts = zip(*held.values())
-        return pa.RecordBatch.from_arrays([pa.array(held), pa.array(places, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32()))],
-                                          ["pre_token", "n", "times"])
+    def flush(words: dict[str, int], uses: tuple[array, array, array]) -> pa.RecordBatch:
+        of, places, counts = (np.frombuffer(x, dtype=x.typecode) for x in uses)
+        order = np.argsort(of, kind="stable")
+        ends = pa.array(np.append(0, np.cumsum(np.bincount(of))), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (places, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(list(words)), *lists], ["pre_token", "n", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, pieces_of = defaultdict(lambda: ([], [])), 0, shared.value.get
+        # Flat arrays of (word's number, text, times) take a tenth of the memory of lists per word.
+        start = lambda: ({}, (array("i"), array("q"), array("i")), 0)
+        (words, uses, size), pieces_of = start(), shared.value.get
+
+        def add(word: str, *use: int) -> None:
+            for column, value in zip(uses, (words.setdefault(word, len(words)), *use)):
+                column.append(value)
+
         for b in batches:
             for n, text in zip(b.column("n").to_pylist(), b.column("text")):
                 text = text.as_py() or ""
@@ -70,19 +80,15 @@ def frequencies(texts: DataFrame, special: list[str], known: dict[str, int]) ->
                     if pieces := pieces_of(word):
                         done += pieces * times
                     else:
-                        places, counts = held[word]
-                        places.append(n)
-                        counts.append(times)
+                        add(word, n, times)
                 if done:
-                    held[""][0].append(n)
-                    held[""][1].append(done)
+                    add("", n, done)
                 size += len(text)
-                if size > TEXTS_AT_ONCE:
-                    yield flush(held)
-                    held.clear()
-                    size = 0
-        if held:
-            yield flush(held)
+                if size > TEXTS_AT_ONCE and words:
+                    yield flush(words, uses)
+                    words, uses, size = start()
+        if words:
+            yield flush(words, uses)
 
     return texts.select("n", "text").mapInArrow(count, "pre_token string, n array<long>, times array<int>")
 
