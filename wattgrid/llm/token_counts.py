@@ -38,7 +38,7 @@ def vocabulary_pieces(tokenizer_path: str) -> dict[str, int]:
 
 
 def frequencies(texts: DataFrame, special: list[str], known: dict[str, int]) -> DataFrame:
-    """For each pre-token: the texts (column n) that it stands in, and how often in each.
+    """For each pre-token its ``uses``: by turns, a text (column n) that it stands in and how often it does.
 
     Those in ``known`` are summed up at once: the rows of the empty pre-token have
     each text's number of such pieces.
@@ -56,21 +56,16 @@ def frequencies(texts: DataFrame, special: list[str], known: dict[str, int]) ->
 
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
-    def flush(words: dict[str, int], uses: tuple[array, array, array]) -> pa.RecordBatch:
-        of, places, counts = (np.frombuffer(x, dtype=x.typecode) for x in uses)
-        order = np.argsort(of, kind="stable")
-        ends = pa.array(np.append(0, np.cumsum(np.bincount(of))), pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (places, counts)]
-        return pa.RecordBatch.from_arrays([pa.array(list(words)), *lists], ["pre_token", "n", "times"])
+    def flush(words: dict[str, int], of: array, uses: array) -> pa.RecordBatch:
+        of, uses = np.frombuffer(of, dtype=np.int32), np.frombuffer(uses, dtype=np.int64).reshape(-1, 2)
+        ends = pa.array(np.append(0, np.cumsum(2 * np.bincount(of))), pa.int32())
+        lists = pa.ListArray.from_arrays(ends, pa.array(uses[np.argsort(of, kind="stable")].reshape(-1)))
+        return pa.RecordBatch.from_arrays([pa.array(list(words)), lists], ["pre_token", "uses"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Flat arrays of (word's number, text, times) take a tenth of the memory of lists per word.
-        start = lambda: ({}, (array("i"), array("q"), array("i")), 0)
-        (words, uses, size), pieces_of = start(), shared.value.get
-
-        def add(word: str, *use: int) -> None:
-            for column, value in zip(uses, (words.setdefault(word, len(words)), *use)):
-                column.append(value)
+        # A word's number for each use, and the uses, take a tenth of the memory of lists per word.
+        start = lambda: ({}, array("i"), array("q"), 0)
+        (words, of, uses, size), pieces_of = start(), shared.value.get
 
         for b in batches:
             for n, text in zip(b.column("n").to_pylist(), b.column("text")):
@@ -80,17 +75,19 @@ def frequencies(texts: DataFrame, special: list[str], known: dict[str, int]) ->
                     if pieces := pieces_of(word):
                         done += pieces * times
                     else:
-                        add(word, n, times)
+                        of.append(words.setdefault(word, len(words)))
+                        uses.extend((n, times))
                 if done:
-                    add("", n, done)
+                    of.append(words.setdefault("", len(words)))
+                    uses.extend((n, done))
                 size += len(text)
                 if size > TEXTS_AT_ONCE and words:
-                    yield flush(words, uses)
-                    words, uses, size = start()
+                    yield flush(words, of, uses)
+                    words, of, uses, size = start()
         if words:
-            yield flush(words, uses)
+            yield flush(words, of, uses)
 
-    return texts.select("n", "text").mapInArrow(count, "pre_token string, n array<long>, times array<int>")
+    return texts.select("n", "text").mapInArrow(count, "pre_token string, uses array<long>")
 
 
 def weighed(found: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -105,13 +102,14 @@ def weighed(found: DataFrame, tokenizer_path: str) -> DataFrame:
             words = b.column("pre_token").to_pylist()
             new = list({w: None for w in words if w not in pieces})
             pieces = {w: pieces[w] for w in words[:1] if w in pieces} | {w: len(e) for w, e in zip(new, encode(new, add_special_tokens=False))} | {"": 1}
-            times = b.column("times")
-            each = np.repeat([pieces[w] for w in words], times.value_lengths().to_numpy())
-            texts, place = np.unique(b.column("n").flatten().to_numpy(), return_inverse=True)
-            sums = np.bincount(place, weights=each * times.flatten().to_numpy(), minlength=len(texts)).astype(np.int64)
+            uses = b.column("uses")
+            each = np.repeat([pieces[w] for w in words], uses.value_lengths().to_numpy() // 2)
+            n, times = uses.flatten().to_numpy().reshape(-1, 2).T
+            texts, place = np.unique(n, return_inverse=True)
+            sums = np.bincount(place, weights=each * times, minlength=len(texts)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(texts), pa.array(sums)], ["n", "n_tokens"])
 
-    spread = F.when(F.col("pre_token") == "", F.col("n")[0]).otherwise(0)
+    spread = F.when(F.col("pre_token") == "", F.col("uses")[0]).otherwise(0)
     together = found.repartition("pre_token", spread).sortWithinPartitions("pre_token")
     return together.mapInArrow(weigh, "n long, n_tokens long")
 
