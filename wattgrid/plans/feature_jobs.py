@@ -135,36 +135,37 @@ def metro_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame) -> D
 
 
 def build_features(spark: SparkSession, data_dir: str, folder: str | None = None,
-                   compat: bool = False) -> tuple[DataFrame, DataFrame, str]:
-    """Write the mask, region and metro feature tables; return them read back."""
+                   compat: bool = False) -> str:
+    """Write the mask, region and metro feature tables; return their folder."""
     folder = folder or run_folder(spark, "features")
     mask = write_mask(spark, data_dir, folder)
     write_entity_tables(region_feature_rows(spark, data_dir, mask, compat), f"{folder}/region")
     write_entity_tables(metro_feature_rows(spark, data_dir, mask), f"{folder}/metro")
-    regions = read_entity_tables(spark, f"{folder}/region", REGION_FEATURES)
-    metros = read_entity_tables(spark, f"{folder}/metro", METRO_FEATURES)
-    return regions, metros, folder
+    return folder
 
 
-def region_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table of every region with stations, written per region and read back."""
-    folder = run_folder(spark, "region_features")
+def region_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Feature table of every region with stations, written per region and read back.
+
+    A later run with the same ``folder`` replaces the regions' tables.
+    """
+    folder = folder or run_folder(spark, "region_features")
     mask = write_mask(spark, data_dir, folder)
     write_entity_tables(region_feature_rows(spark, data_dir, mask), f"{folder}/region")
     return read_entity_tables(spark, f"{folder}/region", REGION_FEATURES)
 
 
-def region_features_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_features_compat(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Region feature tables in compatibility mode: plain weighted sums, zero-filled baseline."""
-    folder = run_folder(spark, "region_features_compat")
+    folder = folder or run_folder(spark, "region_features_compat")
     mask = write_mask(spark, data_dir, folder)
     write_entity_tables(region_feature_rows(spark, data_dir, mask, compat=True), f"{folder}/region")
     return read_entity_tables(spark, f"{folder}/region", REGION_FEATURES)
 
 
-def metro_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def metro_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Feature table of every metro, written per metro and read back."""
-    folder = run_folder(spark, "metro_features")
+    folder = folder or run_folder(spark, "metro_features")
     mask = write_mask(spark, data_dir, folder)
     write_entity_tables(metro_feature_rows(spark, data_dir, mask), f"{folder}/metro")
     return read_entity_tables(spark, f"{folder}/metro", METRO_FEATURES)

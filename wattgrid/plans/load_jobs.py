@@ -608,3 +608,10 @@ def load_pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = sorted(r.area for r in ld.select("area").distinct().collect())
     wide = ld.groupBy("ts").pivot("area", areas).agg(F.first("load"))
     return wide.withColumnRenamed("ts", "date")
+
+
+def load_from_wide(wide: DataFrame, time_col: str = "date") -> DataFrame:
+    """Rows (date, area, load) of a wide history, which has one load column per area."""
+    areas = [c for c in wide.columns if c != time_col]
+    loads = [F.col(f"`{a}`").cast("double").alias(a) for a in areas]
+    return wide.select(F.col(time_col).alias("date"), *loads).unpivot("date", [f"`{a}`" for a in areas], "area", "load")

@@ -165,8 +165,9 @@ WITH w AS (
 
 def region_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region (NFC) and measure: rows, missing values and whether it is kept."""
-    raw = raw_readings(spark, data_dir).withColumn("region", nfc("nom_reg"))
-    return q.sparse_mask(q.missing_profile(raw, ["region"]))
+    # The few distinct spellings are normalised after counting, not every reading.
+    profile = q.missing_profile(raw_readings(spark, data_dir), ["nom_reg"]).groupBy(nfc("nom_reg").alias("region"), "measure")
+    return q.sparse_mask(profile.agg(F.sum("n_rows").alias("n_rows"), F.sum("n_missing").alias("n_missing")))
 
 
 def sparse_column_mask(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +267,7 @@ def station_roster(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_dates"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    attrs = rd.station_attributes(raw.withColumn("nom_reg", nfc("nom_reg")), ["nom_reg", "code_dep"])
+    attrs = rd.station_attributes(raw, ["nom_reg", "code_dep"]).withColumn("nom_reg", nfc("nom_reg"))
     out = out.join(attrs, "numer_sta", "left")
     return out.select(
         "numer_sta", "nom_reg", "code_dep", "altitude", "n_rows", "n_dates", "first_date", "last_date",
@@ -287,7 +288,7 @@ def unknown_department_stations(spark: SparkSession, data_dir: str) -> DataFrame
     deps = broadcast_if_small(departments(spark, data_dir).select(F.col("CODDEP").alias("code_dep")))
     unknown = raw.join(deps, "code_dep", "left_anti")
     counts = unknown.groupBy("numer_sta").agg(F.count(F.lit(1)).alias("n_rows"))
-    attrs = rd.station_attributes(unknown.withColumn("nom_reg", nfc("nom_reg")), ["code_dep", "nom_reg"])
+    attrs = rd.station_attributes(unknown, ["code_dep", "nom_reg"]).withColumn("nom_reg", nfc("nom_reg"))
     return counts.join(attrs, "numer_sta").select("numer_sta", "code_dep", "nom_reg", "n_rows")
 
 
