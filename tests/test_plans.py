@@ -58,3 +58,9 @@ def test_interpolation_shuffles_the_grid_once_by_station(spark, small_dir):
     plan = _plan(station_jobs.interpolate_stations(spark, small_dir))
     above_windows = plan.split("SortMergeJoin")[0]
     assert "Exchange" not in above_windows
+
+
+def test_region_features_deduplicate_the_readings_once(spark, small_dir):
+    mask = station_jobs.region_mask(spark, small_dir).checkpoint()
+    plan = _plan(feature_jobs.region_feature_rows(spark, small_dir, mask))
+    assert sum("partial_max_by" in line for line in plan.splitlines()) == 1

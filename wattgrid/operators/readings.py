@@ -69,7 +69,7 @@ def classify_versions(raw: DataFrame, known_departments: DataFrame) -> DataFrame
     attrs = station_attributes(raw, ["code_dep"]).checkpoint()
     versions = versions.join(broadcast_if_small(attrs), "numer_sta", "left")
     latest = F.max("received_at").over(Window.partitionBy(*READING_KEY))
-    deps = F.broadcast(known_departments.select(F.col("CODDEP").alias("_dep")).distinct())
+    deps = broadcast_if_small(known_departments.select(F.col("CODDEP").alias("_dep")).distinct())
     out = versions.withColumn("_latest", latest).join(deps, F.col("code_dep") == F.col("_dep"), "left")
     status = (
         F.when(F.col("_dep").isNull(), F.lit("unknown_department"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattgrid import config
@@ -19,8 +19,7 @@ def department_weights(departments: DataFrame, station_departments: DataFrame) -
     kept = departments.join(
         station_departments.select(F.col("code_dep").alias("CODDEP")).distinct(), "CODDEP", "left_semi",
     )
-    totals = kept.groupBy("CODREG").agg(F.sum("PTOT").alias("region_ptot"))
-    out = kept.join(F.broadcast(totals), "CODREG")
+    out = kept.withColumn("region_ptot", F.sum("PTOT").over(Window.partitionBy("CODREG")))
     return out.select(
         "CODREG", "CODDEP", "PTOT", "region_ptot",
         F.try_divide(F.col("PTOT").cast("double"), F.col("region_ptot").cast("double")).alias("ratio"),

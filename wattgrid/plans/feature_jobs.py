@@ -120,7 +120,7 @@ def metro_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame) -> D
     station_dep = rd.station_attributes(metro_raw, ["code_dep"]).select(
         F.col("numer_sta").alias("station"), F.col("code_dep").alias("_dep")
     )
-    station_ratio = station_dep.join(F.broadcast(weights), "_dep").select("station", "ratio")
+    station_ratio = station_dep.join(broadcast_if_small(weights), "_dep").select("station", "ratio")
     series = series.join(station_ratio, "station", "left")
     resid = bl.baseline_residual(ld, tl).select(
         F.col("area").alias("metro"), "ts", "estimated_load", "loadDiff"

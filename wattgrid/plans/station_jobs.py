@@ -100,9 +100,10 @@ JOIN (SELECT numer_sta, date, count(DISTINCT received_at) AS n_versions FROM rea
 def readings_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status of every distinct reading version; ok rows and the rest written apart.
 
-    ``ok`` versions go to ``<out>/clean`` and the others, with their status,
-    to ``<out>/quarantine``. The classified table is written once and both
-    outputs are read from it.
+    ``ok`` versions go to ``<out>/clean``. Rows of the others go to
+    ``<out>/quarantine`` with all their columns and their status, so that they can
+    be repaired from there. The classified table is written once and both outputs
+    are read from it.
     """
     raw = raw_readings(spark, data_dir)
     out = out_dir or run_folder(spark, "readings_validate")
@@ -114,7 +115,9 @@ def readings_validate(spark: SparkSession, data_dir: str, out_dir: str | None =
         ok_keys, ["numer_sta", "date", "received_at"], "left_semi"
     )
     clean.write.mode("errorifexists").parquet(f"{out}/clean")
-    stored.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    rejected = stored.filter(F.col("status") != "ok")
+    same = [raw[k].eqNullSafe(rejected[k]) for k in ("numer_sta", "date", "received_at")]
+    raw.join(rejected, same).select(raw["*"], "status").write.mode("errorifexists").parquet(f"{out}/quarantine")
     return stored
 
 
@@ -366,16 +369,19 @@ FROM regions r LEFT JOIN d USING (CODREG)
 
 # Grid, gap filling and weighting -----------------------------------------------------
 
-def station_grid_from(latest: DataFrame, weights: DataFrame, tl: DataFrame) -> DataFrame:
+def station_grid_from(ingested: DataFrame, weights: DataFrame, tl: DataFrame) -> DataFrame:
     """Each region's stations on every timeline instant, with on-instant readings.
 
+    ``ingested`` has all versions of the readings; the one received last counts.
     Only a reading whose time equals a timeline instant fills a row; the
     department weight is attached per station (null for unknown departments).
     """
-    stations = rd.station_attributes(latest, ["nom_reg", "code_dep"]).withColumnRenamed("nom_reg", "region")
-    w = F.broadcast(weights.select(F.col("CODDEP").alias("code_dep"), "ratio"))
+    # Stations come from their few distinct attributes, so the readings are deduplicated once.
+    stations = rd.station_attributes(ingested, ["nom_reg", "code_dep"]).withColumnRenamed("nom_reg", "region")
+    w = broadcast_if_small(weights.select(F.col("CODDEP").alias("code_dep"), "ratio"))
     stations = stations.join(w, "code_dep", "left").select("region", "numer_sta", "ratio")
     grid = densify(stations, tl)
+    latest = rd.latest_versions(ingested.select(*rd.READING_KEY, "received_at", *M))
     obs = latest.select(F.col("numer_sta"), F.col("date").alias("ts"), *M)
     # Both sides hashed by station: the join, and the per-station gap-filling
     # windows after it, then need no further shuffle of the grid.
@@ -395,8 +401,7 @@ def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations aligned to the timeline with their population weight."""
-    latest = rd.latest_versions(readings(spark, data_dir))
-    grid = station_grid_from(latest, _weights(spark, data_dir), line(spark, data_dir))
+    grid = station_grid_from(readings(spark, data_dir), _weights(spark, data_dir), line(spark, data_dir))
     return grid.select("region", "numer_sta", "ts", "ratio", *M)
 
 
@@ -417,8 +422,7 @@ SELECT region, numer_sta, ts, ratio, {_MEASURE_LIST} FROM sgrid
 
 def interpolate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's gaps filled linearly by position, ends held flat."""
-    latest = rd.latest_versions(readings(spark, data_dir))
-    grid = station_grid_from(latest, _weights(spark, data_dir), line(spark, data_dir))
+    grid = station_grid_from(readings(spark, data_dir), _weights(spark, data_dir), line(spark, data_dir))
     filled = interpolate_linear(grid, ["numer_sta"], "position", M)
     return filled.select("region", "numer_sta", "ts", "ratio", *M)
 
@@ -454,8 +458,7 @@ SELECT region, numer_sta, ts, ratio, {_MEASURE_LIST} FROM interp
 def regional_weather(spark: SparkSession, data_dir: str, compat: bool = False,
                      mask: DataFrame | None = None) -> DataFrame:
     """Weighted regional weather per region and instant, with the region's mask applied."""
-    latest = rd.latest_versions(readings(spark, data_dir))
-    grid = station_grid_from(latest, _weights(spark, data_dir), line(spark, data_dir))
+    grid = station_grid_from(readings(spark, data_dir), _weights(spark, data_dir), line(spark, data_dir))
     filled = interpolate_linear(grid, ["numer_sta"], "position", M)
     rolled = weighted_rollup(filled, ["region", "ts"], compat=compat)
     mask = mask if mask is not None else region_mask(spark, data_dir).checkpoint()

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingest and running-total jobs.
 
-Sources are folders of Parquet files read in arrival order (one file per
-micro-batch by default). State lives in Spark's checkpointed state store and
+Sources are folders of Parquet files read in arrival order, up to
+``FILES_PER_BATCH`` in one micro-batch. State lives in Spark's checkpointed state store and
 no watermark is set, so late rows are never dropped; the state of a key is
 bounded (versions of one reading, readings of one half-hour, regions of one
 instant). Each micro-batch writes the keys it updated, with the batch id, to
@@ -23,6 +23,8 @@ from wattgrid.sources.tables import ingest_readings
 
 READING_PAYLOAD = [c for c in config.READING_COLUMNS if c not in ("numer_sta", "date")]
 
+FILES_PER_BATCH = 200
+
 
 def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +54,7 @@ def current(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in payload])
 
 
-def reading_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def reading_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (
         spark.readStream.schema(STATION_READINGS)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -176,7 +178,7 @@ def national_stream(spark: SparkSession, source: str, state: str) -> DataFrame:
     The total is null unless every region seen in the stream has a load at
     that instant.
     """
-    stream = spark.readStream.schema(LOAD_HISTORY).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(LOAD_HISTORY).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(source)
     query = (
         national_updates(stream).writeStream.outputMode("update")
         .option("checkpointLocation", f"{state}/checkpoint")
