@@ -100,7 +100,9 @@ def fitted(docs: DataFrame, text: str = "text") -> np.ndarray:
     """
     texts = docs.select(F.coalesce(docs[text], F.lit("")).alias("text"))
     random = texts.select(F.explode(known_secrets(F.col("text"))["value"]).alias("value")).distinct()
-    plain = texts.orderBy(F.xxhash64("text")).limit(ORDINARY_TEXTS).where(F.size(known_secrets(F.col("text"))) == 0)
+    # Only hashes are sorted: whole texts would all meet in one task.
+    drawn = texts.select(F.xxhash64("text").alias("h")).orderBy("h").limit(ORDINARY_TEXTS).agg(F.max("h")).first()[0]
+    plain = texts.where(F.xxhash64("text") <= F.lit(drawn).cast("long")).where(F.size(known_secrets(F.col("text"))) == 0)
     words = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_-]{4,}"), F.lit(0)))
     # A string of one text only may itself be random.
     ordinary = plain.select(F.xxhash64("text").alias("of"), words.alias("value")).groupBy("value").agg(F.count_distinct("of").alias("n")).where("n > 1")
