@@ -1,7 +1,7 @@
 """Finding benchmark items inside training documents.
 
-Word sequences of the benchmark items are looked up in every document. Rare
-ones lead to a passage of the document and an item; a Smith-Waterman alignment
+Word sequences of the benchmark items are looked up in every document. Each one
+found leads to a passage of the document and an item; a Smith-Waterman alignment
 of their words then tells whole and edited copies from chance matches.
 """
 
@@ -19,12 +19,11 @@ from wattgrid.functions.joins import broadcast_if_small
 from wattgrid.llm.common import staged, table
 
 SEED_WORDS = 4
-RARE = 20  # texts; a sequence in more of them is used only if it is among its item's rarer half
 MARGIN = 10  # words of a passage beyond both ends of the item
 MIN_SCORE = 0.5
 ITEMS_AT_ONCE = 50_000  # items that are sent to every task; more are searched in further passes
 BYTES_AT_ONCE = 1 << 20
-FOUND = pa.schema([("key", pa.int64()), ("item", pa.int32()), ("first_word", pa.int32()), ("seeds", pa.list_(pa.int64())), ("passage", pa.string())])
+FOUND = pa.schema([("key", pa.int64()), ("item", pa.int32()), ("first_word", pa.int32()), ("passage", pa.string())])
 
 _random = np.random.default_rng(7)
 _ODD = [int(x) | 1 for x in _random.integers(1 << 62, 1 << 63, size=SEED_WORDS + 1, dtype=np.uint64)]
@@ -88,8 +87,8 @@ class Index:
         self.filter = np.zeros(1 << 22, dtype=bool)
         self.filter[self.hashes & np.uint64((1 << 22) - 1)] = True
 
-    def passages(self, words: Words) -> Iterator[tuple[int, int, int, list[int], str]]:
-        """(text, item, first word, seeds, passage) for every place where an item may stand."""
+    def passages(self, words: Words) -> Iterator[tuple[int, int, int, str]]:
+        """(text, item, first word, passage) for every place where an item may stand."""
         hashes, first = words.seeds()
         maybe = np.flatnonzero(self.filter[hashes & np.uint64((1 << 22) - 1)])
         low, high = (np.searchsorted(self.hashes, hashes[maybe], side) for side in ("left", "right"))
@@ -106,19 +105,21 @@ class Index:
             begins, ends = np.searchsorted(words.text, [text[g], text[g] + 1])
             start = max(begins, begin[g] - MARGIN)
             stop = min(ends, begin[group[-1]] + self.size[item[g]] + MARGIN)
-            seeds = np.unique(self.hashes[entry[group]]).view(np.int64)
-            yield int(text[g]), int(item[g]), int(start - begins), seeds.tolist(), words.between(start, stop)
+            yield int(text[g]), int(item[g]), int(start - begins), words.between(start, stop)
 
 
 def alignment(passage: str, item: str) -> float:
     """Smith-Waterman score of the two word lists, as a share of a full match.
 
-    A match counts 1, a replaced, added or missing word -1.
+    A match counts 1, a replaced, added or missing word -1. Scores that cannot
+    reach ``MIN_SCORE`` are given as 0.
     """
     of = lambda text: np.array([hash(w) for w in "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text.lower()).split()])
     a, b = of(passage), of(item)
     if not len(a) or not len(b):
         return 0.0
+    if np.isin(b, a).sum() < MIN_SCORE * len(b):
+        return 0.0  # too few words in common, whatever their order
     steps, row, best = np.arange(len(a) + 1), np.zeros(len(a) + 1, dtype=np.int64), 0
     for word in b:
         new = np.maximum(row - 1, 0)
@@ -130,7 +131,7 @@ def alignment(passage: str, item: str) -> float:
 
 def candidates(docs: DataFrame, index: Index, text: str) -> DataFrame:
     """Passages that share a word sequence with an item, with ``key``, the hash of their text."""
-    schema = "key long, item int, first_word int, seeds array<long>, passage string"
+    schema = "key long, item int, first_word int, passage string"
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +143,7 @@ def candidates(docs: DataFrame, index: Index, text: str) -> DataFrame:
                 words = Words([t or b"" for t in texts.slice(low, high - low).to_pylist()])
                 found += [(keys[low + t], *rest) for t, *rest in shared.value.passages(words)]
             if found:
-                yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=["key", "item", "first_word", "seeds", "passage"]), schema=FOUND)
+                yield pa.RecordBatch.from_pandas(pd.DataFrame(found, columns=["key", "item", "first_word", "passage"]), schema=FOUND)
 
     return docs.select(F.xxhash64(docs[text]).alias("key"), docs[text].alias("text")).mapInArrow(search, schema)
 
@@ -169,13 +170,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFram
     for part in sorted(r[0] for r in items.select("part").distinct().collect()):
         rows = items.where(F.col("part") == part).orderBy("item_id", "text").collect()
         found = staged(candidates(docs, Index([r.text for r in rows]), text), "leaks")
-        used = found.select("item", "key", F.explode("seeds").alias("seed"))
-        frequency = used.groupBy("item", "seed").agg(F.count("*").alias("n"))
-        usual = frequency.groupBy("item").agg(F.percentile("n", F.lit(0.5)).alias("median"))
-        rare = F.broadcast(frequency.join(usual, "item").where(F.col("n") <= F.greatest("median", F.lit(RARE))).select("item", "seed"))
-        seeded = found.withColumn("seed", F.explode("seeds")).join(rare, ["item", "seed"]).drop("seed", "seeds").distinct()
         names = found.sparkSession.createDataFrame([(i, r.item_id, r.text) for i, r in enumerate(rows)], "item int, item_id long, item_text string")
-        scored = aligned(seeded.join(F.broadcast(names), "item")).where(F.col("score") >= MIN_SCORE)
+        # Repeated passages are aligned once.
+        pairs = found.select("item", "passage").distinct().join(F.broadcast(names), "item")
+        alike = aligned(pairs).where(F.col("score") >= MIN_SCORE).select("item", "item_id", "score", F.xxhash64("passage").alias("of"))
+        scored = found.withColumn("of", F.xxhash64("passage")).join(broadcast_if_small(staged(alike, "leaks")), ["item", "of"])
         results.append(scored.groupBy("key", "item_id").agg(F.max(F.struct("score", "first_word", "passage")).alias("best")).select("key", "item_id", "best.*"))
     empty = docs.sparkSession.createDataFrame([], "key long, item_id long, score double, first_word int, passage string")
     return staged(unioned(results) if results else empty, "leaks")
