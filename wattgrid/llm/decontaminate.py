@@ -21,6 +21,7 @@ from wattgrid.llm.common import staged, table
 SEED_WORDS = 4
 MARGIN = 10  # words of a passage beyond both ends of the item
 MIN_SCORE = 0.5
+MIN_SHORT_SCORE = 0.75  # for items of which SEED_WORDS words alone would reach MIN_SCORE
 ITEMS_AT_ONCE = 50_000  # items that are sent to every task; more are searched in further passes
 BYTES_AT_ONCE = 1 << 20
 FOUND = pa.schema([("key", pa.int64()), ("item", pa.int32()), ("first_word", pa.int32()), ("passage", pa.string())])
@@ -60,13 +61,13 @@ class Words:
         self.hash = (sums[self.end - 1] - before) * Words._inverse[self.start]
         self.text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), self.start, side="right")
 
-    def seeds(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all word sequences that lie within one text, and their first words."""
-        n = len(self.hash) - SEED_WORDS + 1
+    def seeds(self, size: int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all sequences of ``size`` words that lie within one text, and their first words."""
+        n = len(self.hash) - size + 1
         if n <= 0:
             return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-        mixed = sum(self.hash[i:i + n] * np.uint64(_ODD[i]) for i in range(SEED_WORDS))
-        whole = np.flatnonzero(self.text[:n] == self.text[SEED_WORDS - 1:])
+        mixed = sum(self.hash[i:i + n] * np.uint64(_ODD[i]) for i in range(size))
+        whole = np.flatnonzero(self.text[:n] == self.text[size - 1:])
         return mixed[whole], whole
 
     def between(self, first: int, last: int) -> str:
@@ -75,21 +76,34 @@ class Words:
 
 
 class Index:
-    """The word sequences of some benchmark items, for lookup by hash."""
+    """The word sequences of some benchmark items, for lookup by hash.
+
+    Items of fewer than ``SEED_WORDS`` words have one sequence, all their words.
+    """
 
     def __init__(self, texts: list[str]):
         words = Words([t.encode() for t in texts])
-        hashes, first = words.seeds()
+        self.size = np.bincount(words.text, minlength=len(texts))
+        self.lengths = np.unique(np.minimum(self.size[self.size > 0], SEED_WORDS)).tolist()
+        hashes, first, length = self.sequences(words)
+        own = np.minimum(self.size, SEED_WORDS)[words.text[first]] == length
+        hashes, first = hashes[own], first[own]
         order = np.argsort(hashes, kind="stable")
         self.hashes, first = hashes[order], first[order]
         self.item, begin = words.text[first], np.searchsorted(words.text, np.arange(len(texts)))
-        self.offset, self.size = first - begin[self.item], np.bincount(words.text, minlength=len(texts))
+        self.offset = first - begin[self.item]
         self.filter = np.zeros(1 << 22, dtype=bool)
         self.filter[self.hashes & np.uint64((1 << 22) - 1)] = True
 
+    def sequences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes, first words and lengths of all sequences as long as those of the items."""
+        found = [(*words.seeds(n), n) for n in self.lengths or [SEED_WORDS]]
+        return (np.concatenate([h for h, _, _ in found]), np.concatenate([f for _, f, _ in found]),
+                np.repeat([n for _, _, n in found], [len(h) for h, _, _ in found]))
+
     def passages(self, words: Words) -> Iterator[tuple[int, int, int, str]]:
         """(text, item, first word, passage) for every place where an item may stand."""
-        hashes, first = words.seeds()
+        hashes, first, _ = self.sequences(words)
         maybe = np.flatnonzero(self.filter[hashes & np.uint64((1 << 22) - 1)])
         low, high = (np.searchsorted(self.hashes, hashes[maybe], side) for side in ("left", "right"))
         times = high - low
@@ -111,8 +125,10 @@ class Index:
 def alignment(passage: str, item: str) -> float:
     """Smith-Waterman score of the two word lists, as a share of a full match.
 
-    A match counts 1, a replaced, added or missing word -1. Scores that cannot
-    reach ``MIN_SCORE`` are given as 0.
+    A match counts 1, a replaced, added or missing word -1. Of a long item the
+    best part counts; a short one, of which a common phrase may be the better
+    part, is aligned from its first to its last word. Scores below what tells a
+    copy from chance are given as 0.
     """
     of = lambda text: np.array([hash(w) for w in "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text.lower()).split()])
     a, b = of(passage), of(item)
@@ -120,13 +136,15 @@ def alignment(passage: str, item: str) -> float:
         return 0.0
     if np.isin(b, a).sum() < MIN_SCORE * len(b):
         return 0.0  # too few words in common, whatever their order
+    short = MIN_SCORE * len(b) <= SEED_WORDS
     steps, row, best = np.arange(len(a) + 1), np.zeros(len(a) + 1, dtype=np.int64), 0
     for word in b:
-        new = np.maximum(row - 1, 0)
+        new = row - 1 if short else np.maximum(row - 1, 0)
         new[1:] = np.maximum(new[1:], row[:-1] + np.where(a == word, 1, -1))
         row = np.maximum.accumulate(new + steps) - steps  # words of the passage left out
-        best = max(best, row.max())
-    return float(best / len(b))
+        best = row.max() if short else max(best, row.max())
+    score = float(best / len(b))
+    return score if score >= (MIN_SHORT_SCORE if short else MIN_SCORE) else 0.0
 
 
 def candidates(docs: DataFrame, index: Index, text: str) -> DataFrame:
@@ -161,8 +179,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFram
     """Texts that hold a benchmark item, whole or edited: ``key`` (the text's hash), item_id, score, passage.
 
     There is one row per text and item, with the best-aligned passage. Items of
-    fewer than four words cannot be told from chance and are not looked for; null
-    texts hold nothing.
+    up to eight words must stand there nearly whole, those of under four words
+    exactly. Null texts hold nothing.
     """
     items = staged(benchmark.where("text is not null").select("item_id", "text").distinct()
                    .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(max(1, -(-benchmark.count() // ITEMS_AT_ONCE))))), "leaks")
@@ -173,7 +191,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFram
         names = found.sparkSession.createDataFrame([(i, r.item_id, r.text) for i, r in enumerate(rows)], "item int, item_id long, item_text string")
         # Repeated passages are aligned once.
         pairs = found.select("item", "passage").distinct().join(F.broadcast(names), "item")
-        alike = aligned(pairs).where(F.col("score") >= MIN_SCORE).select("item", "item_id", "score", F.xxhash64("passage").alias("of"))
+        alike = aligned(pairs).where("score > 0").select("item", "item_id", "score", F.xxhash64("passage").alias("of"))
         scored = found.withColumn("of", F.xxhash64("passage")).join(broadcast_if_small(staged(alike, "leaks")), ["item", "of"])
         results.append(scored.groupBy("key", "item_id").agg(F.max(F.struct("score", "first_word", "passage")).alias("best")).select("key", "item_id", "best.*"))
     empty = docs.sparkSession.createDataFrame([], "key long, item_id long, score double, first_word int, passage string")
