@@ -5,6 +5,8 @@ in known licence phrases. Matches that belong to one copy of a phrase lie on one
 diagonal: text position minus phrase position is the same. Counting matches per
 diagonal, and merging neighbouring diagonals where words were added or left out,
 finds whole and edited copies without comparing texts with phrases directly.
+Licences often differ in one word only, so a notice found this way counts only
+if the words that tell licences apart are the same.
 """
 
 from __future__ import annotations
@@ -27,6 +29,11 @@ NOTICES = {
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
 }
 
+# Words that tell licences apart: those of a notice must all be found.
+TELLING = set("""apache mit general lesser library affero by nc sa nd 1 2 3 4 5""".split())
+# Words that make another licence of a notice with the first word, if they stand within it.
+CHANGING = {"general": {"lesser", "library", "affero"}, "cc": {"nc", "sa", "nd"}}
+
 MAX_SHIFT = 3
 MIN_COVER = 0.8
 
@@ -38,14 +45,20 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
+TEMPLATES = [(text.split(), label) for text, label in (PHRASES | NOTICES).items()]  # the exact ones come first
+
+
 def template_grams(spark: SparkSession) -> DataFrame:
-    """Every two-word sequence of the known phrases with its place; a fixed, small table."""
-    rows = [(text, label, text in PHRASES, len(text.split())) for text, label in (PHRASES | NOTICES).items()]
-    texts = spark.createDataFrame(rows, "phrase string, label string, exact boolean, size int")
-    words = texts.withColumn("w", F.split("phrase", " "))
-    return (words.select("label", "exact", "size", "w", F.posexplode(F.slice("w", 1, F.size("w") - 1)).alias("at", "first"))
-            .withColumn("second", F.get("w", F.col("at") + 1)).drop("w")
-            .withColumn("gram", F.xxhash64("first", "second")))
+    """Every two-word sequence of the known phrases with its place; a fixed, small table.
+
+    ``not_before`` and ``not_after`` are words that may not stand next to it.
+    """
+    rows = []
+    for phrase, (words, _) in enumerate(TEMPLATES):
+        changing = sorted(set().union(*[CHANGING.get(w, ()) for w in words]) - set(words)) if phrase >= len(PHRASES) else []
+        rows += [(phrase, at, words[at], words[at + 1], changing if at else [], changing if at + 2 < len(words) else []) for at in range(len(words) - 1)]
+    grams = spark.createDataFrame(rows, "phrase int, at int, first string, second string, not_before array<string>, not_after array<string>")
+    return grams.withColumn("gram", F.xxhash64("first", "second"))
 
 
 def matches(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -58,10 +71,11 @@ def matches(docs: DataFrame, text: str = "text") -> DataFrame:
     row = F.struct(*[docs[c] for c in docs.columns if c != text])
     words = docs.select(F.monotonically_increasing_id().alias("id"), row.alias("row"), plain_words(docs[text]).alias("w"))
     pairs = (words.select("id", "row", F.size("w").cast("long").alias("n_words"), "w", F.posexplode_outer("w").alias("pos", "word"))
-             .withColumn("next", F.get("w", F.col("pos") + 1)).drop("w"))
+             .withColumns({"next": F.get("w", F.col("pos") + 1), "before": F.get("w", F.col("pos") - 1), "after": F.get("w", F.col("pos") + 2)}).drop("w"))
     same = (F.xxhash64("word", "next") == grams["gram"]) & (pairs["word"] == grams["first"]) & (pairs["next"] == grams["second"])
-    return (pairs.join(grams, same, "left").where(F.col("label").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
-            .select("id", "row", "n_words", "pos", "label", "exact", "size", "at"))
+    within = lambda words, word: F.coalesce(F.array_contains(words, F.col(word)), F.lit(False))
+    return (pairs.join(grams, same, "left").where(F.col("phrase").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
+            .select("id", "row", "n_words", "pos", "phrase", "at", (within("not_before", "before") | within("not_after", "after")).alias("changed")))
 
 
 def licensed(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -70,25 +84,31 @@ def licensed(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` count and place
     exact occurrences of ``PHRASES``; ``labels`` adds the notices of which four
     fifths of the words stand in order, and ``score`` is the largest such share.
+    Notices of which a telling word is missing, or another one was added, do not count.
     Null and empty texts have no words and no labels.
     """
+    of_phrase = lambda values, kind: F.get(F.lit(values).cast(f"array<{kind}>"), F.col("phrase"))
+    size, label = of_phrase([len(words) for words, _ in TEMPLATES], "int"), of_phrase([name for _, name in TEMPLATES], "string")
+    telling = of_phrase([[i for i, w in enumerate(words) if w in TELLING] for words, _ in TEMPLATES], "array<int>")
+    exact = F.col("phrase") < len(PHRASES)
     covered = F.array_distinct(F.flatten(F.transform(F.collect_set("at"), lambda a: F.array(a, a + 1))))
     diagonals = (matches(docs, text).repartition("id")
-                 .groupBy("id", "n_words", "label", "exact", "size", (F.col("pos") - F.col("at")).alias("diagonal"))
-                 .agg(F.first("row").alias("row"), covered.alias("covered")))
+                 .groupBy("id", "n_words", "phrase", (F.col("pos") - F.col("at")).alias("diagonal"))
+                 .agg(F.first("row").alias("row"), F.max("changed").alias("changed"), covered.alias("covered")))
     # A diagonal goes on from the one before if it lies near and covers later words of the phrase.
-    order = Window.partitionBy("id", "label", "exact").orderBy(F.col("diagonal") + F.array_min("covered"), "diagonal")
+    order = Window.partitionBy("id", "phrase").orderBy(F.col("diagonal") + F.array_min("covered"), "diagonal")
     before, ended = F.lag("diagonal").over(order), F.lag(F.array_max("covered")).over(order)
     apart = F.coalesce((F.abs(F.col("diagonal") - before) > MAX_SHIFT) | (F.array_min("covered") <= ended), F.lit(True))
-    whole = F.col("exact") & (F.size("covered") == F.col("size"))
+    whole = exact & (F.size("covered") == size)
     spans = (diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-             .groupBy("id", "n_words", "label", "exact", "size", "span")
-             .agg(F.first("row").alias("row"), F.count_if(whole).alias("n"),
+             .groupBy("id", "n_words", "phrase", "span")
+             .agg(F.first("row").alias("row"), F.max("changed").alias("changed"), F.count_if(whole).alias("n"),
                   F.min(F.when(whole, F.col("diagonal"))).cast("long").alias("first"), F.max(F.when(whole, F.col("diagonal"))).cast("long").alias("last"),
-                  F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("found")))
-    share = F.when(F.col("exact"), (F.col("n") > 0).cast("double")).otherwise(F.col("found") / F.col("size"))
+                  F.array_distinct(F.flatten(F.collect_list("covered"))).alias("found")))
+    agrees = ~F.col("changed") & (F.size(F.array_except(telling, "found")) == 0)
+    share = F.when(exact, (F.col("n") > 0).cast("double")).when(agrees, F.size("found") / size)
     names = lambda c: F.array_join(F.sort_array(F.collect_set(c)), ",")
-    return (spans.withColumn("share", share).groupBy("id", "n_words")
+    return (spans.withColumns({"share": share, "label": label}).groupBy("id", "n_words")
             .agg(F.first("row").alias("row"), F.sum("n").alias("n_base"), F.min("first").alias("first_word"), F.max("last").alias("last_word"),
                  names(F.when(F.col("n") > 0, F.col("label"))).alias("base_labels"),
                  names(F.when(F.col("share") >= MIN_COVER, F.col("label"))).alias("labels"),
