@@ -19,7 +19,7 @@ from wattgrid.llm.common import table
 # Phrases whose every exact occurrence is counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Usual licence sentences, also found when a few words differ, with their labels.
+# Usual notices and passages of licences, also found when a few words differ, with their labels.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "this work is licensed under the gnu general public license version 3": "gpl-3.0",
@@ -27,12 +27,60 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-text",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
+    "above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-text",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "licensed under the isc license": "isc",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "software is provided by the copyright holders and contributors as is and any express or implied warranties": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+    "bsd 2 clause": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
+    "under the bsd license": "bsd",
+    "apache license 2 0": "apache-2.0",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache-2.0",
+    "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license": "apache-2.0",
+    "mozilla public license 1 1": "mpl-1.1",
+    "mozilla public license 2 0": "mpl-2.0",
+    "each contributor hereby grants you a world wide royalty free non exclusive license under intellectual property rights": "mpl",
+    "eclipse public license 1 0": "epl-1.0",
+    "eclipse public license v1 0": "epl-1.0",
+    "eclipse public license 2 0": "epl-2.0",
+    "eclipse public license v2 0": "epl-2.0",
+    "accompanying program is provided under the terms of this eclipse public license": "epl",
+    "boost software license version 1 0": "bsl-1.0",
+    "any person or organization obtaining a copy of the software and accompanying documentation covered by this license": "bsl-1.0",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "in no event will the authors be held liable for any damages arising from the use of this software": "zlib",
+    "artistic license 2 0": "artistic-2.0",
+    "cc0 1 0": "cc0-1.0",
+    "license applies to any program or other work which contains a notice placed by the copyright holder "
+    "saying it may be distributed under the terms of this general public license": "gpl",
+    "gnu general public license is a free copyleft license for software and other kinds of works": "gpl-3.0",
+    "applies to any software library or other program which contains a notice placed by the copyright holder or other authorized party "
+    "saying it may be distributed under the terms of this lesser general public license": "lgpl-2.1",
+    "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license": "lgpl-3.0",
+    "gnu affero general public license is a free copyleft license for software and other kinds of works": "agpl-3.0",
 }
+for _id in "mit isc apache-2.0 bsd-2-clause bsd-3-clause mpl-1.1 mpl-2.0 epl-1.0 epl-2.0 gpl-2.0 gpl-3.0 lgpl-2.1 lgpl-3.0 agpl-3.0 bsl-1.0 unlicense zlib".split():
+    NOTICES["spdx license identifier " + _id.replace("-", " ").replace(".", " ")] = _id
+for _kind, _short, _version in [("", "gpl", "1"), ("", "gpl", "2"), ("", "gpl", "3"), ("library ", "lgpl", "2"), ("lesser ", "lgpl", "2 1"), ("lesser ", "lgpl", "3"), ("affero ", "agpl", "3")]:
+    _name, _label = f"gnu {_kind}general public license", f"{_short}-{_version.replace(' ', '.') if ' ' in _version else _version + '.0'}"
+    NOTICES |= {text: _label for text in (
+        f"{_name} version {_version}", f"{_name} v{_version}", f"version {_version} of the {_name}", f"under the {_short}v{_version}",
+        f"{_name} as published by the free software foundation either version {_version}")}
+for _terms in ("", "nc", "sa", "nd", "nc sa", "nc nd"):
+    _long = " ".join(["attribution", *({"nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}[t] for t in _terms.split())])
+    for _version in ("1 0", "2 0", "2 5", "3 0", "4 0"):
+        _label = "-".join(["cc", "by", *_terms.split(), _version.replace(" ", ".")])
+        NOTICES |= {" ".join(text.split()): _label for text in (
+            f"cc by {_terms} {_version}", f"creative commons {_long} {_version}", f"creativecommons org licenses by {_terms} {_version}")}
 
 # Words that tell licences apart: those of a notice must all be found.
-TELLING = set("""apache mit general lesser library affero by nc sa nd 1 2 3 4 5""".split())
+TELLING = set("""apache mit isc bsd mozilla eclipse boost artistic gpl lgpl agpl mpl epl bsl cc0 organization general lesser library affero cc creativecommons by nc sa nd
+    attribution noncommercial sharealike noderivatives 1 2 3 4 5 v1 v2 v3 gplv1 gplv2 gplv3 lgplv2 lgplv3 agplv3""".split())
 # Words that make another licence of a notice with the first word, if they stand within it.
-CHANGING = {"general": {"lesser", "library", "affero"}, "cc": {"nc", "sa", "nd"}}
+CHANGING = {"general": {"lesser", "library", "affero"}, "cc": {"nc", "sa", "nd"}, "creativecommons": {"nc", "sa", "nd"}, "person": {"organization"},
+            "attribution": {"noncommercial", "sharealike", "noderivatives", "noderivs", "non", "share", "no"}}
 
 MAX_SHIFT = 3
 MIN_COVER = 0.8
