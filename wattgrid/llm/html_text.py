@@ -24,13 +24,16 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-# Elements that never hold the article, and words in class, id or role that say the same.
+# Elements that seldom hold the article, and words in class, id or role that say the same.
 ASIDE = set("aside button datalist dialog fieldset footer form head menu nav object select".split())
 ASIDE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
     masthead menu modal nav navbar navigation newsletter notice notices popup promo related respond share sharing sidebar social sponsor
     sponsored subscribe toolbar widget""".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = set("article body div main ol section table td th ul dl".split())
+MARKED = ("article", "main")
+PROSE = set("article blockquote body div fieldset form main p pre section td".split())  # elements whose own text counts as paragraphs
+ASIDE_WEIGHT = 0.5
 SIBLING_SHARE = 0.2
 MAX_LINKS = 0.5
 
@@ -39,7 +42,7 @@ class Page:
     """Elements of a page as lists by number (parents come first), and its text in order."""
 
     def __init__(self, html: str):
-        self.tag, self.parent, self.aside = ["body"], [0], [False]
+        self.tag, self.parent, self.aside, self.marked = ["body"], [0], [False], [False]
         self.text: list[tuple[int, str]] = []  # an element and its text; an empty text ends a block
         stack, at = [0], 0
         while m := MARKUP.search(html, at):
@@ -72,8 +75,10 @@ class Page:
         if tag in CLOSES:
             self.close(stack, CLOSES[tag], {"ul", "ol", "dl", "table"})
         names = {w for m in NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())} if attributes else set()
-        header = tag == "header" and not any(self.tag[e] in ("article", "main") for e in stack)
-        self.aside.append(self.aside[stack[-1]] or tag in ASIDE or header or (tag not in ("article", "main") and not names.isdisjoint(ASIDE_NAMES)))
+        header = tag == "header" and not any(self.tag[e] in MARKED for e in stack)
+        named = not names.isdisjoint(ASIDE_NAMES)
+        self.aside.append(tag in ASIDE or header or (tag not in MARKED and named))
+        self.marked.append(tag in MARKED and not named)
         self.tag.append(tag)
         self.parent.append(stack[-1])
         stack.append(len(self.tag) - 1)
@@ -95,6 +100,13 @@ class Page:
             element = self.parent[element]
         return element
 
+    def left_out(self, spared: list[bool]) -> list[bool]:
+        """Which elements lie in one that seldom holds the article and is not ``spared``."""
+        out = [False] * len(self.tag)
+        for e in range(1, len(out)):
+            out[e] = out[self.parent[e]] or (self.aside[e] and not spared[e])
+        return out
+
     def kept(self) -> list[bool]:
         """Which elements belong to the article."""
         n = len(self.tag)
@@ -102,9 +114,22 @@ class Page:
         in_link = [False] * n
         for e in range(1, n):
             in_link[e] = in_link[self.parent[e]] or self.tag[e] == "a"
+        prose, marked = [0] * n, list(map(int, self.marked))
+        for e, text in self.text:
+            if not in_link[e] and self.tag[block := self.block(e)] in PROSE:
+                prose[block] += len(text.strip())
+        for e in range(n - 1, 0, -1):
+            prose[self.parent[e]] += prose[e]
+            marked[self.parent[e]] += marked[e]
+        # What holds a marked article, or else most of the paragraphs, may be the article whatever its name.
+        most = [2 * prose[e] > prose[0] and (marked[e] > 0 or not marked[0]) for e in range(n)]
+        out = self.left_out([most[e] or marked[e] > 0 for e in range(n)])
+        weight = [1.0] * n
+        for e in range(1, n):
+            weight[e] = weight[self.parent[e]] * (ASIDE_WEIGHT if self.aside[e] else 1)
         own = [0] * n
         for e, text in self.text:
-            if not self.aside[e] and (length := len(text.strip())):
+            if not out[e] and (length := len(text.strip())):
                 block = self.block(e)
                 own[block] += length
                 commas[block] += text.count(",")
@@ -115,7 +140,7 @@ class Page:
             linked[self.parent[e]] += linked[e]
         for e in range(n):
             if own[e]:
-                points = 1 + commas[e] + min(own[e] / 100, 3)
+                points = weight[e] * (1 + commas[e] + min(own[e] / 100, 3))
                 # A container with text of its own counts as its parent would.
                 around = e if self.tag[e] in SCOPES or e == 0 else self.parent[e]
                 for share in (1, 0.5, 0.25):
@@ -127,14 +152,18 @@ class Page:
         score = [s * (1 - d) for s, d in zip(score, density)]
         best = max(range(n), key=score.__getitem__)
         whole = best
-        while whole and self.tag[whole] not in ("article", "main"):
+        while whole and self.tag[whole] not in MARKED:
             whole = self.parent[whole]
         best = whole or best  # an element that is marked as the article holds all of it
+        around = best
+        while around:
+            most[around], around = True, self.parent[around]
+        out = self.left_out(most)
         keep = [False] * n
         for e in range(n):
-            sibling = e and best and self.parent[e] == self.parent[best] and density[e] <= MAX_LINKS and (
+            sibling = e and best and not self.aside[e] and self.parent[e] == self.parent[best] and density[e] <= MAX_LINKS and (
                 score[e] >= SIBLING_SHARE * score[best] or self.tag[e] in HEADINGS or self.tag[e] == "p")
-            keep[e] = not self.aside[e] and (e == best or bool(sibling) or (e > 0 and keep[self.parent[e]]))
+            keep[e] = not out[e] and (e == best or bool(sibling) or (e > 0 and keep[self.parent[e]]))
         return keep
 
 
