@@ -1,8 +1,8 @@
 """Main text of web pages by tree scoring.
 
 Paragraphs give points for their length and commas to the elements around them;
-links lower an element's score. The best container is kept with those of its
-siblings that also read like text.
+links lower an element's score. The best container is kept with what stands
+beside it, or beside an element around it, and also reads like text.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ PROSE = set("article blockquote body div fieldset form main p pre section td".sp
 ASIDE_WEIGHT = 0.5
 SIBLING_SHARE = 0.2
 MAX_LINKS = 0.5
+MIN_TEXT = 80  # characters that read like text without being a paragraph or heading
 
 
 class Page:
@@ -155,14 +156,20 @@ class Page:
         while whole and self.tag[whole] not in MARKED:
             whole = self.parent[whole]
         best = whole or best  # an element that is marked as the article holds all of it
-        around = best
+        path, around = set(), best
         while around:
-            most[around], around = True, self.parent[around]
-        out = self.left_out(most)
+            path.add(around)
+            around = self.parent[around]
+        out = self.left_out([m or e in path for e, m in enumerate(most)])
+        reads = [size[e] >= MIN_TEXT or (own[e] > 0 and (self.tag[e] == "p" or self.tag[e] in HEADINGS)) for e in range(n)]
+        for e in range(n - 1, 0, -1):
+            reads[self.parent[e]] |= reads[e] and density[e] <= MAX_LINKS
+        beside = {self.parent[best]} if whole else {self.parent[e] for e in path}
         keep = [False] * n
         for e in range(n):
-            sibling = e and best and not self.aside[e] and self.parent[e] == self.parent[best] and density[e] <= MAX_LINKS and (
-                score[e] >= SIBLING_SHARE * score[best] or self.tag[e] in HEADINGS or self.tag[e] == "p")
+            sibling = e and best and e not in path and not self.aside[e] and self.parent[e] in beside and density[e] <= MAX_LINKS and (
+                # Beside a marked article, only what weighs as much is part of it.
+                score[e] >= SIBLING_SHARE * score[best] or self.tag[e] in HEADINGS or self.tag[e] == "p" or (not whole and reads[e]))
             keep[e] = not out[e] and (e == best or bool(sibling) or (e > 0 and keep[self.parent[e]]))
         return keep
 
