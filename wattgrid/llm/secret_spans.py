@@ -95,13 +95,13 @@ def fitted(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Log ratio of each transition: random strings against ordinary words.
 
     Random strings are the known secrets of all texts. Ordinary words come from
-    ``ORDINARY_TEXTS`` texts drawn by hash, less those with known secrets, and
+    ``ORDINARY_TEXTS`` different texts drawn by hash, less those with known secrets, and
     stand in at least two different ones.
     """
     texts = docs.select(F.coalesce(docs[text], F.lit("")).alias("text"))
     random = texts.select(F.explode(known_secrets(F.col("text"))["value"]).alias("value")).distinct()
     # Only hashes are sorted: whole texts would all meet in one task.
-    drawn = texts.select(F.xxhash64("text").alias("h")).orderBy("h").limit(ORDINARY_TEXTS).agg(F.max("h")).first()[0]
+    drawn = texts.select(F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(ORDINARY_TEXTS).agg(F.max("h")).first()[0]
     plain = texts.where(F.xxhash64("text") <= F.lit(drawn).cast("long")).where(F.size(known_secrets(F.col("text"))) == 0)
     words = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_-]{4,}"), F.lit(0)))
     # A string of one text only may itself be random.
