@@ -9,6 +9,7 @@ import os
 TABLES = [
     "station_readings", "load_history", "departments", "regions", "school_holidays",
     "metro_stations", "forecast_slots", "forecast_template",
+    "load_archive", "stored_models",
 ]
 
 

@@ -27,6 +27,7 @@ from wattgrid.plans.common import SQL_CLEAN_LOAD, line, load, sql_with
 from wattgrid.plans.load_jobs import attach_holidays, holiday_calendar
 from wattgrid.session import run_folder
 from wattgrid.sources.entity_tables import read_entity_tables, write_entity_tables
+from wattgrid.sources.headed_csv import read_entity_files
 from wattgrid.sources.tables import metro_stations, readings
 
 M = config.MEASURES
@@ -171,6 +172,19 @@ def metro_features(spark: SparkSession, data_dir: str, folder: str | None = None
     return read_entity_tables(spark, f"{folder}/metro", METRO_FEATURES)
 
 
+def stored_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions and metros of the feature tables in ``folder`` as one table; regions have no ``ratio``."""
+    regions = read_entity_tables(spark, f"{folder}/region", REGION_FEATURES)
+    metros = read_entity_tables(spark, f"{folder}/metro", METRO_FEATURES)
+    return metros.unionByName(regions, allowMissingColumns=True)
+
+
+def features_from_csvs(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows from a folder with one CSV file per entity, whose columns may differ.
+
+    The entity is the file's name; a measure that its file lacks is null.
+    """
+    return read_entity_files(spark, folder, METRO_FEATURES)
 
 
 # DuckDB reference SQL ---------------------------------------------------------------

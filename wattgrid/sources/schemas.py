@@ -40,13 +40,27 @@ FORECAST_SLOTS = _struct(("date", S))
 
 FORECAST_TEMPLATE = _struct(("date", S), ("pred_France", D))
 
+_DOUBLES = T.ArrayType(D)
+
+# Trained networks, one row per entity; a layer's weights are those of its first unit, then of the second, ...
+STORED_MODELS = _struct(
+    ("entity", S), ("features", T.ArrayType(S)), ("feature_means", _DOUBLES), ("feature_scales", _DOUBLES),
+    ("target_mean", D), ("target_scale", D),
+    ("layers", T.ArrayType(_struct(
+        ("n_in", I), ("n_out", I), ("weights", _DOUBLES), ("biases", _DOUBLES), ("norm_means", _DOUBLES),
+        ("norm_variances", _DOUBLES), ("norm_gains", _DOUBLES), ("norm_shifts", _DOUBLES),
+    ))),
+)
+
 TABLES = {
     "station_readings": STATION_READINGS,
     "load_history": LOAD_HISTORY,
+    "load_archive": LOAD_HISTORY,
     "departments": DEPARTMENTS,
     "regions": REGIONS,
     "school_holidays": SCHOOL_HOLIDAYS,
     "metro_stations": METRO_STATIONS,
     "forecast_slots": FORECAST_SLOTS,
     "forecast_template": FORECAST_TEMPLATE,
+    "stored_models": STORED_MODELS,
 }
