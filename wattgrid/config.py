@@ -13,6 +13,9 @@ MEASURES = ["altitude", "pmer", "tend", "ff", "t", "td", "u", "vv", "n", "pres",
 # Measures stored as doubles in the raw readings (altitude is an integer).
 DOUBLE_MEASURES = [m for m in MEASURES if m != "altitude"]
 
+# Numeric columns of the readings that describe the station or the time, not the weather.
+NOT_WEATHER = {"altitude", "latitude", "longitude", "mois_de_l_annee"}
+
 # Columns kept when readings are ingested, in output order.
 READING_COLUMNS = (
     ["date", "numer_sta", "code_dep", "nom_reg", "altitude", "mois_de_l_annee"]
@@ -38,3 +41,6 @@ SEED = 42
 
 # Share of complete history rows held out from training.
 HOLDOUT_FRACTION = 0.2
+
+# Below this temperature (15 degrees Celsius, in kelvin) buildings are heated.
+HEATING_LIMIT = 288.15

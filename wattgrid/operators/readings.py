@@ -91,3 +91,22 @@ def bucket_readings(latest: DataFrame, measures=config.MEASURES,
         F.count(F.lit(1)).alias("n_readings"),
         *[F.avg(F.col(m).cast("double")).alias(m) for m in measures],
     )
+
+
+def numeric_columns(schema: T.StructType, leave_out: set[str] = frozenset()) -> list[str]:
+    """The names of a table's numeric columns, in order, without those to leave out."""
+    return [f.name for f in schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in leave_out]
+
+
+def measure_summary(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Readings, values, mean, minimum and maximum of every measure per ``keys``, one row each.
+
+    NaN counts as missing. All measures are summed up in one aggregation, combined per task
+    before the shuffle, and then turned into rows.
+    """
+    value = lambda m: F.nanvl(F.col(f"`{m}`").cast("double"), F.lit(None))
+    totals = [F.struct(F.lit(m).alias("measure"), F.count(value(m)).alias("n_values"), F.avg(value(m)).alias("mean_value"),
+                       F.min(value(m)).alias("min_value"), F.max(value(m)).alias("max_value")) for m in measures]
+    wide = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_readings"), F.array(*totals).alias("_measures"))
+    return wide.select(*keys, "n_readings", F.inline("_measures")).select(
+        *keys, "measure", "n_readings", "n_values", "mean_value", "min_value", "max_value")

@@ -22,9 +22,11 @@ from wattgrid.operators.rollup import department_weights as weights_of
 from wattgrid.operators.rollup import weighted_rollup
 from wattgrid.operators.timeline import densify
 from wattgrid.plans import load_jobs
-from wattgrid.plans.common import SQL_CLEAN_LOAD, line, sql_with
+from wattgrid.plans.common import SQL_CLEAN_LOAD, SQL_CUTOFF, line, sql_with
 from wattgrid.session import run_folder
-from wattgrid.sources.tables import departments, ingest_readings, input_version, metro_stations, read_table, readings
+from wattgrid.sources.tables import (
+    departments, ingest_readings, input_version, metro_stations, read_all_columns, read_table, readings,
+)
 
 M = config.MEASURES
 
@@ -535,6 +537,75 @@ def region_load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("area", "ts", "load", "t", "u")
 
 
+def heating_line(rows: DataFrame, by: str = "area", limit: float = config.HEATING_LIMIT) -> DataFrame:
+    """Straight line of ``load`` over the degrees by which ``t`` is below ``limit``, per ``by``.
+
+    Fitted from sums that are combined per task before the shuffle. Without
+    different temperatures below the limit there is no line; ``r2`` also needs
+    different loads.
+    """
+    cold = F.greatest(F.lit(limit) - F.col("t"), F.lit(0.0))
+    known = rows.where(F.col("load").isNotNull() & F.col("t").isNotNull()).withColumn("cold", cold)
+    varies = lambda c: F.min(c) < F.max(c)
+    return known.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_slots"),
+        F.when(varies("cold"), F.regr_slope("load", "cold")).alias("mw_per_degree"),
+        F.when(varies("cold"), F.regr_intercept("load", "cold")).alias("base_load"),
+        F.when(varies("cold") & varies("load"), F.regr_r2("load", "cold")).alias("r2"),
+    )
+
+
+def heating_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many megawatts each region's load rises per degree of cold."""
+    return heating_line(region_load_weather(spark, data_dir))
+
+
+HEATING_SENSITIVITY_SQL = sql_with(
+    SQL_CLEAN_LOAD, SQL_READINGS, SQL_MASK, SQL_KEEP, SQL_STATION_GRID, SQL_INTERP, rollup_cte(compat=False)
+) + f"""
+, rows AS (
+  SELECT l.area, l.load, greatest({config.HEATING_LIMIT} - r.t, 0) AS cold
+  FROM clean_load l JOIN roll r ON r.region = nfc_normalize(l.area) AND r.ts = l.ts
+  WHERE l.ts <= {SQL_CUTOFF} AND l.load IS NOT NULL AND r.t IS NOT NULL AND NOT contains(nfc_normalize(l.area), 'Métropole')
+)
+SELECT area, count(*) AS n_slots,
+       CASE WHEN min(cold) < max(cold) THEN regr_slope(load, cold) END AS mw_per_degree,
+       CASE WHEN min(cold) < max(cold) THEN regr_intercept(load, cold) END AS base_load,
+       CASE WHEN min(cold) < max(cold) AND min(load) < max(load) THEN regr_r2(load, cold) END AS r2
+FROM rows GROUP BY area
+"""
+
+
+def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly summary of every numeric weather column of the readings per region.
+
+    The columns are taken from the table itself, so a new one needs no change here.
+    """
+    raw = read_all_columns(spark, data_dir, "station_readings")
+    measures = rd.numeric_columns(raw.schema, config.NOT_WEATHER)
+    latest = rd.latest_versions(raw.select(*rd.READING_KEY, "received_at", *measures))
+    regions = rd.station_attributes(raw, ["nom_reg"]).select("numer_sta", nfc("nom_reg").alias("region")).checkpoint()
+    rows = latest.withColumn("month", F.trunc(F.to_date("date"), "month")).join(broadcast_if_small(regions), "numer_sta")
+    return rd.measure_summary(rows, ["region", "month"], measures)
+
+
+# The weather columns that station_readings has at present.
+SUMMARY_MEASURES = ["pmer", "tend", "dd", "ff", "t", "td", "u", "vv", "n", "pres", "rr1", "rr3", "rr24", "raf10"]
+
+WEATHER_MONTHLY_SUMMARY_SQL = f"""
+WITH latest AS (
+  SELECT * FROM station_readings QUALIFY row_number() OVER (PARTITION BY numer_sta, date ORDER BY received_at DESC) = 1
+),
+long AS (
+  SELECT nfc_normalize(nom_reg) AS region, CAST(date_trunc('month', timezone('UTC', date)) AS DATE) AS month,
+         unnest({SUMMARY_MEASURES}) AS measure, unnest([{', '.join(SUMMARY_MEASURES)}]) AS value
+  FROM latest
+)
+SELECT region, month, measure, count(*) AS n_readings, count(v) AS n_values, avg(v) AS mean_value, min(v) AS min_value, max(v) AS max_value
+FROM (SELECT *, CASE WHEN NOT isnan(value) THEN value END AS v FROM long) GROUP BY ALL
+"""
+
+
 # Metro series -------------------------------------------------------------------------
 
 def metro_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with all columns that it has now, declared or not."""
+    configure(spark)
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 def input_version(spark: SparkSession, data_dir: str, *names: str) -> tuple:
     """Changes whenever a file of the named tables is added, removed or rewritten.
 
