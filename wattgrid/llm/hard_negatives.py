@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from wattgrid.llm.common import staged
 
 SHRINK = 0.9  # a level's covering radius as a share of the one above
-LEAF_ROWS = 64
+LEAF_ROWS = 1_024
 TREES = 16
 ROWS_PER_TREE = 100_000  # on average; more rows get more trees
 QUERIES_PER_BLOCK = 4_096
+QUERIES_AT_ONCE = 256
 SLACK = 1e-9  # relative; bounds are widened by more than their rounding errors
 
 
@@ -87,36 +88,47 @@ class CoverTree:
         low, high = level - np.square(apart + self.radius), level - np.square(np.maximum(apart - self.radius, 0))
         return low / 2 - SLACK * level, high / 2 + SLACK * level
 
-    def best(self, query: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray, windows: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids and scores of the ``k`` best rows in each window; equal scores go by the smaller id.
+    def best(self, ids: np.ndarray, labels: np.ndarray, queries: np.ndarray, windows: np.ndarray, k: int, same_label: bool) -> tuple[np.ndarray, ...]:
+        """The ``k`` best rows of each query and window: number of the query, of the window, id, score.
 
-        ``low`` and ``high`` are the query's bounds, ``wanted`` marks the rows that may be taken.
+        ``windows`` has the lowest and highest score by query and window. Queries go down the
+        tree together, the node with the highest bound first; each leaf is scored for
+        those queries that may still find something there. Equal scores go by the smaller id.
         """
-        least, most = windows[:, 0].copy(), windows[:, 1]  # least rises to the lowest of k scores found
-        found = [(np.empty(0, np.int64), np.empty(0))] * len(windows)
-        heap = [(-high[0], 0)]
+        low, high = self.bounds(queries)
+        least, most = windows[..., 0].copy(), windows[..., 1]  # least rises to the lowest of k scores found
+        place, found, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        heap = [(-high[:, 0].max(), 0)]
         while heap:
             top, node = heapq.heappop(heap)
             if -top < least.min():
                 break
-            if not ((high[node] >= least) & (low[node] <= most)).any():
-                continue
+            open_ = np.flatnonzero(((high[:, node, None] >= least) & (low[:, node, None] <= most)).any(axis=1))
             first, end = self.children[node]
+            if not len(open_):
+                continue
             if first < end:
-                for child in range(first, end):
-                    heapq.heappush(heap, (-high[child], child))
+                for child, bound in enumerate(high[open_, first:end].max(axis=0), first):
+                    heapq.heappush(heap, (-bound, child))
                 continue
             part = slice(*self.rows[node])
-            scores = self.vectors[part] @ query
-            for w in range(len(windows)):
-                take = wanted[part] & (scores >= least[w]) & (scores <= most[w])
-                if take.any():
-                    ids, values = np.append(found[w][0], self.ids[part][take]), np.append(found[w][1], scores[take])
-                    ranked = np.lexsort((ids, -values))[:k]
-                    found[w] = ids[ranked], values[ranked]
-                    if len(ranked) == k:
-                        least[w] = found[w][1][-1]
-        return found
+            values = queries[open_] @ self.vectors[part].T
+            q, row = np.nonzero(values >= least[open_].min(axis=1)[:, None])
+            own, value = open_[q], values[q, row]
+            take = ((self.labels[part][row] == labels[own]) == same_label) & (self.ids[part][row] != ids[own])
+            own, value, row = own[take], value[take], row[take]
+            hit, w = np.nonzero((value[:, None] >= least[own]) & (value[:, None] <= most[own]))
+            if not len(hit):
+                continue
+            place, found, scores = (np.append(old, new) for old, new in (
+                (place, own[hit] * windows.shape[1] + w), (found, self.ids[part][row[hit]]), (scores, value[hit])))
+            order = np.lexsort((found, -scores, place))
+            first = np.flatnonzero(np.diff(place[order], prepend=-1))
+            rank = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
+            order, last = order[rank < k], order[rank == k - 1]
+            least.ravel()[place[last]] = scores[last]
+            place, found, scores = place[order], found[order], scores[order]
+        return *np.divmod(place, windows.shape[1]), found, scores
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -155,16 +167,15 @@ def searched(trees: DataFrame, queries: DataFrame, k: int, same_label: bool) ->
 
     def search(keys: tuple, asked: pd.DataFrame, grown: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"query": np.empty(0, np.int64), "window": np.empty(0, np.int64), "id": np.empty(0, np.int64), "score": np.empty(0)})]
-        if len(asked) and len(grown):
-            tree = pickle.loads(grown["tree"].iloc[0])
-            vectors = np.array(asked["vector"].tolist(), dtype=float)
-            for at in range(0, len(asked), 256):
-                part = slice(at, at + 256)
-                for row, query, low, high in zip(asked[part].itertuples(), vectors[part], *tree.bounds(vectors[part])):
-                    wanted = ((tree.labels == row.label) == same_label) & (tree.ids != row.id)
-                    windows = np.array([(w["low"], w["high"]) for w in row.windows], dtype=float)
-                    for w, (ids, scores) in enumerate(tree.best(query, low, high, wanted, windows, k)):
-                        out.append(pd.DataFrame({"query": row.id, "window": w, "id": ids, "score": scores}))
+        tree = pickle.loads(grown["tree"].iloc[0]) if len(asked) and len(grown) else None
+        for at in range(0, len(asked) if tree else 0, QUERIES_AT_ONCE):
+            part = asked.iloc[at:at + QUERIES_AT_ONCE]
+            windows = np.full((len(part), part["windows"].map(len).max(), 2), np.inf)  # nothing reaches an infinite score
+            for i, own in enumerate(part["windows"]):
+                windows[i, :len(own)] = [(w["low"], w["high"]) for w in own]
+            ids = part["id"].to_numpy(np.int64)
+            query, window, found, scores = tree.best(ids, part["label"].to_numpy(np.int64), np.array(part["vector"].tolist(), dtype=float), windows, k, same_label)
+            out.append(pd.DataFrame({"query": ids[query], "window": window, "id": found, "score": scores}))
         return pd.concat(out)
 
     found = asked.groupBy("shard", "block").cogroup(grown.groupBy("shard", "block")).applyInPandas(search, FOUND)
