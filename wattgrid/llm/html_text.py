@@ -8,6 +8,7 @@ beside it, or beside an element around it, and also reads like text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wattgrid.llm.common import table
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.S)
+# A quote opens a value only directly after "="; elsewhere it is a character like any other.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>""", re.S)
 CLOSING = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg")}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
@@ -44,11 +46,16 @@ class Page:
 
     def __init__(self, html: str):
         self.tag, self.parent, self.aside, self.marked = ["body"], [0], [False], [False]
+        self.block = [0]  # the nearest element around each one, or itself, that is not inline
         self.text: list[tuple[int, str]] = []  # an element and its text; an empty text ends a block
+        self.unclosed = Counter()
         stack, at = [0], 0
-        while m := MARKUP.search(html, at):
+        end_of_tags = html.rfind(">") + 1  # what follows holds no whole tag, so no search goes there
+        while m := MARKUP.search(html, at, end_of_tags):
             self.add(stack[-1], html[at:m.start()])
             at = m.end()
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(html)
             if not m[2]:
                 continue
             tag = m[2].lower()
@@ -82,13 +89,18 @@ class Page:
         self.marked.append(tag in MARKED and not named)
         self.tag.append(tag)
         self.parent.append(stack[-1])
+        self.block.append(self.block[stack[-1]] if tag in INLINE else len(self.tag) - 1)
+        self.unclosed[tag] += 1
         stack.append(len(self.tag) - 1)
 
     def close(self, stack: list[int], tags: set[str], within: set[str] = frozenset()) -> None:
         """Close the nearest open element of ``tags``, unless one of ``within`` lies before it."""
+        if not any(self.unclosed[tag] for tag in tags):
+            return
         for k in range(len(stack) - 1, 0, -1):
             tag = self.tag[stack[k]]
             if tag in tags:
+                self.unclosed.subtract(self.tag[e] for e in stack[k:])
                 if any(self.tag[e] not in INLINE for e in stack[k:]):
                     self.text.append((stack[k], ""))
                 del stack[k:]
@@ -96,11 +108,6 @@ class Page:
             if tag in within:
                 return
 
-    def block(self, element: int) -> int:
-        while self.tag[element] in INLINE:
-            element = self.parent[element]
-        return element
-
     def left_out(self, spared: list[bool]) -> list[bool]:
         """Which elements lie in one that seldom holds the article and is not ``spared``."""
         out = [False] * len(self.tag)
@@ -117,7 +124,7 @@ class Page:
             in_link[e] = in_link[self.parent[e]] or self.tag[e] == "a"
         prose, marked = [0] * n, list(map(int, self.marked))
         for e, text in self.text:
-            if not in_link[e] and self.tag[block := self.block(e)] in PROSE:
+            if not in_link[e] and self.tag[block := self.block[e]] in PROSE:
                 prose[block] += len(text.strip())
         for e in range(n - 1, 0, -1):
             prose[self.parent[e]] += prose[e]
@@ -131,7 +138,7 @@ class Page:
         own = [0] * n
         for e, text in self.text:
             if not out[e] and (length := len(text.strip())):
-                block = self.block(e)
+                block = self.block[e]
                 own[block] += length
                 commas[block] += text.count(",")
                 size[block] += length
