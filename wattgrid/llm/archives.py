@@ -16,6 +16,8 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -34,6 +36,7 @@ ARC_FIELDS = {
     "2": ["ip", "date", "type", "status", "checksum", "location", "offset", "filename", "length"],
 }
 CHUNK = 1 << 20
+HEAD_END = re.compile(rb"\r?\n\r?\n")
 
 
 def opened(path: str) -> BinaryIO:
@@ -67,31 +70,36 @@ def write_members(path: str, records: Iterator[bytes]) -> None:
 
 
 def arc_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and body of every capture in an ARC file of either version."""
-    version = None
-    for record in members(opened(path)):
-        line, _, rest = record.partition(b"\n")
-        words = line.decode("utf-8", "replace").split(" ")
+    """Header fields and body of every capture in an ARC file of either version, compressed or not."""
+    packed = opened(path).read(2) == b"\x1f\x8b"
+    file, version = (gzip.GzipFile(fileobj=opened(path)) if packed else io.BufferedReader(opened(path))), None
+    while line := file.readline():
+        if not line.strip():
+            continue  # between records
+        words = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
+        body = file.read(int(words[-1]))
+        if len(body) < int(words[-1]):
+            raise ValueError(f"{path}: a record of {words[0]} is shorter than it declares")
         if version is None:
-            version = rest.split(b" ", 1)[0].decode()
+            version = body.split(b" ", 1)[0].decode()
             if version not in ARC_FIELDS:
                 raise ValueError(f"{path}: ARC version {version!r} is not known")
             continue
         names = ARC_FIELDS[version]
-        fields = dict(zip(names, words[-len(names):]), url=" ".join(words[:-len(names)]))
-        body = rest[:int(fields["length"])]
-        if len(body) < int(fields["length"]):
-            raise ValueError(f"{path}: a record of {fields['url']} is shorter than it declares")
-        yield fields, body
+        yield dict(zip(names, words[-len(names):]), url=" ".join(words[:-len(names)])), body
 
 
 def http_parts(body: bytes) -> tuple[dict[str, str], bytes, bytes]:
-    """Headers (names in lower case), the head as it stands, and payload of an HTTP response."""
+    """Headers (names in lower case), the head as it stands, and payload of an HTTP response.
+
+    Many old servers ended header lines without a carriage return.
+    """
     if not body.startswith(b"HTTP/"):
         return {}, b"", body
-    head, gap, payload = body.partition(b"\r\n\r\n")
-    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-    return {name.strip().lower(): value.strip() for name, _, value in lines}, head + gap, payload
+    gap = HEAD_END.search(body)
+    end = gap.end() if gap else len(body)
+    lines = (line.partition(":") for line in body[:end].decode("utf-8", "replace").splitlines()[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in lines if name}, body[:end], body[end:]
 
 
 def digest(data: bytes) -> str:
@@ -114,6 +122,11 @@ def warc_record(headers: dict[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
+def one_task_each(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """``rows`` with a partition for every path in ``files``, whatever the size of the paths."""
+    return rows.repartitionByRange(max(1, files.count()), "path")
+
+
 def captures(files: DataFrame, rank_header: str) -> DataFrame:
     """A row per capture of the ARC files in column ``path``: its place, digest and rank."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +137,7 @@ def captures(files: DataFrame, rank_header: str) -> DataFrame:
                 rows.append((path, place, record_id(path, place), digest(payload), headers.get(rank_header.lower())))
             yield pd.DataFrame(rows, columns=["path", "place", "id", "digest", "rank"])
 
-    return files.select("path").mapInPandas(scan, "path string, place long, id string, digest string, rank string").withColumn("rank", F.col("rank").cast("long"))
+    return one_task_each(files.select("path"), files).mapInPandas(scan, "path string, place long, id string, digest string, rank string").withColumn("rank", F.col("rank").cast("long"))
 
 
 def convert(files: DataFrame, folder: str, rank_header: str) -> DataFrame:
@@ -165,7 +178,7 @@ def convert(files: DataFrame, folder: str, rank_header: str) -> DataFrame:
         write_members(target, records())
         return pd.DataFrame({"path": [target]})
 
-    return staged(plan.groupBy("path").applyInPandas(write, "path string"), "archives")
+    return staged(one_task_each(plan, files).groupBy("path").applyInPandas(write, "path string"), "archives")
 
 
 def warc_rows(files: DataFrame, rank_header: str) -> DataFrame:
@@ -184,4 +197,4 @@ def warc_rows(files: DataFrame, rank_header: str) -> DataFrame:
                              http.get(rank_header.lower()), size, h["WARC-Target-URI"], h["WARC-Date"]))
             yield pd.DataFrame(rows, columns=["id", "record_type", "refers_to_id", "payload_digest", "rank", "payload_bytes", "url", "warc_date"])
 
-    return files.select("path").mapInPandas(read, schema).withColumn("rank", F.col("rank").cast("long"))
+    return one_task_each(files.select("path"), files).mapInPandas(read, schema).withColumn("rank", F.col("rank").cast("long"))

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm.common import table
+from wattgrid.llm.common import staged, table
 from wattgrid.llm.tokens import tokenizer
 
 TOKEN_LIMIT = 1024
@@ -114,11 +114,15 @@ def weighed(found: DataFrame, tokenizer_path: str) -> DataFrame:
     return together.mapInArrow(weigh, "n long, n_tokens long")
 
 
-def counted(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+def counted(docs: DataFrame, tokenizer_path: str, text: str = "text", stored: bool = False) -> DataFrame:
     """``row`` (the columns of ``docs`` but the text), n_bytes and n_tokens for every row.
 
     Null and empty texts have no tokens; repeated rows are counted one by one.
+    Rows are numbered by their place and read twice, so ``docs`` is first written to
+    shared storage. That is left out if it is ``stored`` already, which only holds
+    for columns of a table as it was read, without joins, repartitioning or the like.
     """
+    docs = docs if stored else staged(docs, "tokens")
     row = F.struct(*[docs[c] for c in docs.columns if c != text])
     texts = docs.select(row.alias("row"), F.monotonically_increasing_id().alias("n"), docs[text].alias("text"))
     special = [t.content for t in tokenizer(tokenizer_path).get_added_tokens_decoder().values()]
@@ -131,5 +135,5 @@ def counted(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFra
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and whether it is over the limit."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    found = counted(table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    found = counted(table(spark, data_dir, "documents").select("doc_id", "text"), path, stored=True)
     return found.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
