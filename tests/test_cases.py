@@ -52,6 +52,17 @@ def test_all_null_series_stays_null(spark):
     assert _values(interpolate_linear(df, ["numer_sta"], "position", ["t"])) == [None] * 3
 
 
+@pytest.mark.parametrize("block", [1, 2, 5, 100])
+def test_filling_in_blocks_changes_no_value(spark, block):
+    rows = [(k, p, float(p * p) if p % m == 3 else None, float(-p) if p % 11 == m else None) for k, m in (("a", 4), ("b", 9), (None, 5), ("empty", 99)) for p in range(1, 41)]
+    df = spark.createDataFrame(rows, "numer_sta string, position long, t double, u double")
+    for fill in (interpolate_linear, lambda *a: interpolate_limited(*a[:4], 3, *a[4:])):
+        whole = fill(df, ["numer_sta"], "position", ["t", "u"])
+        blocks = fill(df, ["numer_sta"], "position", ["t", "u"], block)
+        assert blocks.columns == df.columns
+        assert sorted(map(str, blocks.collect())) == sorted(map(str, whole.select(*df.columns).collect()))
+
+
 def test_department_shares(spark):
     deps = spark.createDataFrame(
         [("11", "A", 300), ("11", "B", 100), ("11", "C", 600)], "CODREG string, CODDEP string, PTOT long"
@@ -222,3 +233,23 @@ def test_entity_folders_keep_names_and_replace_on_rerun(spark, tmp_path, fmt):
     write_entity_tables(df, path, "area", fmt)
     got = sorted(tuple(r) for r in read_entity_tables(spark, path, schema, "area", fmt).collect())
     assert got == sorted(rows)
+
+
+def test_entity_that_left_the_input_is_gone_after_a_rebuild(spark, tmp_path):
+    from wattgrid.sources.entity_tables import read_entity_tables, write_entity_tables
+
+    df = spark.createDataFrame([("Nice Côte d'Azur", 1.0), ("007", 2.0)], "area string, load double")
+    for rows in (df, df.where("load = 2")):
+        write_entity_tables(rows, str(tmp_path), "area")
+    assert [tuple(r) for r in read_entity_tables(spark, str(tmp_path), df.schema, "area").collect()] == [("007", 2.0)]
+
+
+def test_metro_names_are_known_in_both_unicode_forms(spark):
+    import unicodedata
+
+    from wattgrid.functions.text import is_metro
+
+    names = ["Nantes Métropole", "Bretagne", "Métropole de Lyon", "Metropole"]
+    rows = [(unicodedata.normalize(form, n),) for n in names for form in ("NFC", "NFD")]
+    got = [r[0] for r in spark.createDataFrame(rows, "area string").coalesce(1).select(is_metro("area")).collect()]
+    assert got == [True, True, False, False, True, True, False, False]

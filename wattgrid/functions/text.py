@@ -1,5 +1,7 @@
 """String functions that stay inside the JVM."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,13 @@ def nfc(col) -> Column:
 
 
 def is_metro(col) -> Column:
-    """True when an area name marks a metropolitan area rather than a region."""
+    """True when an area name marks a metropolitan area rather than a region.
+
+    The marker is looked up in its composed and its decomposed form, so names need
+    not be normalised row by row.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return nfc(c).contains(config.METRO_MARKER)
+    return c.contains(unicodedata.normalize("NFC", config.METRO_MARKER)) | c.contains(unicodedata.normalize("NFD", config.METRO_MARKER))
 
 
 def area_kind(col) -> Column:

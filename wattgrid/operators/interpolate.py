@@ -6,6 +6,9 @@ ascending and once in descending order. All measures share the same two
 window specifications, so the series is shuffled once and sorted twice no
 matter how many measures there are. Running frames are evaluated in one pass;
 a frame reaching to the end of the partition would be re-evaluated per row.
+
+A task holds one series. Series beyond ``SERIES_ROWS`` positions are cut into blocks,
+and each block learns the nearest known values around it from a short summary.
 """
 
 from __future__ import annotations
@@ -13,16 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Positions of a series that one task fills: 57 years of half-hours.
+SERIES_ROWS = 1_000_000
+
+
+def block_for(positions: int, most: int = SERIES_ROWS) -> int | None:
+    """The block size for series of so many positions; None if a task can hold one."""
+    return most if positions > most else None
 
-def _anchors(df: DataFrame, key: list[str], order: str, cols: list[str]) -> DataFrame:
+
+def _anchors(df: DataFrame, key: list[str], order: str, cols: list[str], block: int | None) -> DataFrame:
     """Previous and next known value and position of every measure.
 
     Values and positions are separate primitive columns: the window operator
     is interpreted row by row, and building a struct per row and measure
     costs more than the second column.
     """
-    up = Window.partitionBy(*key).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*key).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    part = [*key, "_block"] if block else key
+    rows = df.withColumn("_block", F.floor(F.col(order) / block)) if block else df
+    up = Window.partitionBy(*part).orderBy(F.col(order)).rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy(*part).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, 0)
     exprs = {}
     for c in cols:
         value = F.col(c).cast("double")
@@ -31,7 +44,29 @@ def _anchors(df: DataFrame, key: list[str], order: str, cols: list[str]) -> Data
         exprs[f"_pp_{c}"] = F.last(pos, ignorenulls=True).over(up)
         exprs[f"_nv_{c}"] = F.last(value, ignorenulls=True).over(down)
         exprs[f"_np_{c}"] = F.last(pos, ignorenulls=True).over(down)
-    return df.withColumns(exprs)
+    found = rows.withColumns(exprs)
+    if not block:
+        return found
+    around = _around_blocks(rows, key, order, cols)
+    same = [F.col(k).eqNullSafe(F.col(f"_around_{k}")) for k in part]
+    return found.join(around, same, "left").select(*df.columns, *[F.coalesce(h, f"_around{h}").alias(h) for h in _helpers(cols)])
+
+
+def _around_blocks(rows: DataFrame, key: list[str], order: str, cols: list[str]) -> DataFrame:
+    """Per block, the last known value before it and the first one after it, with their positions.
+
+    Only one row per block takes part, so a task holds a short summary of a series.
+    """
+    ends = []
+    for c in cols:
+        value, pos = F.col(c).cast("double"), F.when(F.col(c).isNotNull(), F.col(order))
+        ends += [F.max_by(value, pos).alias(f"_pv_{c}"), F.max(pos).alias(f"_pp_{c}"),
+                 F.min_by(value, pos).alias(f"_nv_{c}"), F.min(pos).alias(f"_np_{c}")]
+    blocks = rows.groupBy(*key, "_block").agg(*ends)
+    before = Window.partitionBy(*key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*key).orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select(*[F.col(k).alias(f"_around_{k}") for k in (*key, "_block")], *[
+        F.last(h, ignorenulls=True).over(before if h.startswith("_p") else after).alias(f"_around{h}") for h in _helpers(cols)])
 
 
 def _helpers(cols: list[str]) -> list[str]:
@@ -44,13 +79,15 @@ def _between(c: str, order: str):
     return pv + (nv - pv) * step
 
 
-def interpolate_linear(df: DataFrame, key: list[str], order: str, cols: list[str]) -> DataFrame:
+def interpolate_linear(df: DataFrame, key: list[str], order: str, cols: list[str],
+                       block: int | None = None) -> DataFrame:
     """Fill every gap linearly by position; ends take the nearest known value.
 
     Known values are unchanged and an all-null series stays null. Output
-    measures are doubles.
+    measures are doubles. Series too long for a task are cut into blocks of
+    ``block`` positions; this reads ``df`` twice and changes no value.
     """
-    a = _anchors(df, key, order, cols)
+    a = _anchors(df, key, order, cols, block)
     filled = {}
     for c in cols:
         pp, np_ = F.col(f"_pp_{c}"), F.col(f"_np_{c}")
@@ -64,13 +101,14 @@ def interpolate_linear(df: DataFrame, key: list[str], order: str, cols: list[str
 
 
 def interpolate_limited(df: DataFrame, key: list[str], order: str, cols: list[str],
-                        limit: int) -> DataFrame:
+                        limit: int, block: int | None = None) -> DataFrame:
     """Fill a gap only up to ``limit`` positions after the last known value.
 
     Within the limit the value lies on the line to the next known value, or
-    repeats the last one when there is none; leading gaps stay null.
+    repeats the last one when there is none; leading gaps stay null. ``block`` is
+    as of ``interpolate_linear``.
     """
-    a = _anchors(df, key, order, cols)
+    a = _anchors(df, key, order, cols, block)
     filled = {}
     for c in cols:
         pp, np_ = F.col(f"_pp_{c}"), F.col(f"_np_{c}")

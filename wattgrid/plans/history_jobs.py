@@ -12,7 +12,7 @@ from wattgrid.plans.common import load_raw, slots_raw, sql_with
 from wattgrid.sources.headed_csv import read_wide_series
 from wattgrid.sources.tables import read_table
 
-KEYS = list(seasonal_key("ts"))
+KEYS = ["week", "day", "hour", "minute"]
 
 
 def with_wide_archive(spark: SparkSession, data_dir: str, archive_csv: str) -> DataFrame:

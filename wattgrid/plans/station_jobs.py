@@ -17,7 +17,7 @@ from wattgrid.functions.timefn import on_slot_grid
 from wattgrid.operators import quality as q
 from wattgrid.operators import readings as rd
 from wattgrid.operators.interpolate import interpolate_limited as fill_limited
-from wattgrid.operators.interpolate import interpolate_linear
+from wattgrid.operators.interpolate import block_for, interpolate_linear
 from wattgrid.operators.rollup import department_weights as weights_of
 from wattgrid.operators.rollup import weighted_rollup
 from wattgrid.operators.timeline import densify
@@ -425,7 +425,7 @@ SELECT region, numer_sta, ts, ratio, {_MEASURE_LIST} FROM sgrid
 def interpolate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's gaps filled linearly by position, ends held flat."""
     grid = station_grid_from(readings(spark, data_dir), _weights(spark, data_dir), line(spark, data_dir))
-    filled = interpolate_linear(grid, ["numer_sta"], "position", M)
+    filled = interpolate_linear(grid, ["numer_sta"], "position", M, block_for(line(spark, data_dir).count()))
     return filled.select("region", "numer_sta", "ts", "ratio", *M)
 
 
@@ -461,7 +461,7 @@ def regional_weather(spark: SparkSession, data_dir: str, compat: bool = False,
                      mask: DataFrame | None = None) -> DataFrame:
     """Weighted regional weather per region and instant, with the region's mask applied."""
     grid = station_grid_from(readings(spark, data_dir), _weights(spark, data_dir), line(spark, data_dir))
-    filled = interpolate_linear(grid, ["numer_sta"], "position", M)
+    filled = interpolate_linear(grid, ["numer_sta"], "position", M, block_for(line(spark, data_dir).count()))
     rolled = weighted_rollup(filled, ["region", "ts"], compat=compat)
     mask = mask if mask is not None else region_mask(spark, data_dir).checkpoint()
     return q.apply_mask(rolled, q.mask_wide(mask), "region")
@@ -644,7 +644,7 @@ SELECT metro, station, ts, {_MEASURE_LIST} FROM mgrid
 def metro_filled(spark: SparkSession, data_dir: str, mask: DataFrame | None = None) -> DataFrame:
     """Metro series with limited gap filling and the region's mask applied."""
     series = metro_series(spark, data_dir)
-    filled = fill_limited(series, ["metro"], "position", M, config.METRO_FILL_LIMIT)
+    filled = fill_limited(series, ["metro"], "position", M, config.METRO_FILL_LIMIT, block_for(line(spark, data_dir).count()))
     mask = mask if mask is not None else region_mask(spark, data_dir).checkpoint()
     return q.apply_mask(filled, q.mask_wide(mask), "region")
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from wattgrid import config
 from wattgrid.functions.text import is_metro
-from wattgrid.functions.timefn import parse_offset_time, slot_floor, whole_minutes_between
+from wattgrid.functions.timefn import parse_offset_time, seasonal_key, slot_floor, whole_minutes_between
+from wattgrid.plans.common import sql_with
 from wattgrid.sources.schemas import LOAD_HISTORY, STATION_READINGS
 from wattgrid.sources.tables import ingest_readings
 
@@ -195,6 +196,76 @@ def national_stream(spark: SparkSession, source: str, state: str) -> DataFrame:
 
 
 
+# --------------------------------------------------------------------------- load against expectation
+
+def day_updates(stream: DataFrame) -> DataFrame:
+    """Per area and UTC day, the set of (ts, load) pairs seen so far (repeats count once)."""
+    rows = stream.withColumn("ts", parse_offset_time("date")).filter(F.col("ts").isNotNull())
+    return rows.groupBy("area", F.to_date("ts").alias("day")).agg(F.collect_set(F.struct("ts", "load")).alias("loads"))
+
+
+def day_deviations(days: DataFrame, expected: DataFrame) -> DataFrame:
+    """How far each day's loads are from ``expected`` (area, seasonal key, estimated_load).
+
+    ``deviation_pct`` compares the sums over the half-hours that have both values;
+    ``worst_mw`` is the largest deviation in either direction, ``worst_ts`` its instant,
+    the earliest on ties.
+    """
+    keys = list(seasonal_key("ts"))
+    date = F.col("day").alias("_date")  # the seasonal key has a day of its own, the weekday
+    rows = days.select("area", date, F.explode("loads").alias("l")).select("area", "_date", "l.ts", "l.load")
+    rows = rows.withColumns(seasonal_key("ts")).join(expected, ["area", *keys], "left")
+    off = F.col("load") - F.col("estimated_load")
+    both = off.isNotNull()
+    total = F.sum(F.when(both, F.col("estimated_load")))
+    worst = F.max(F.when(both, F.struct(F.abs(off).alias("size"), (-F.unix_micros("ts")).alias("early"), off.alias("mw"), F.col("ts"))))
+    return rows.groupBy("area", F.col("_date").alias("day")).agg(
+        F.count("load").alias("n_loads"), F.count(off).alias("n_compared"),
+        F.try_divide(100 * F.sum(off), total).alias("deviation_pct"), worst.alias("_worst"),
+    ).select("area", "day", "n_loads", "n_compared", "deviation_pct", F.col("_worst.mw").alias("worst_mw"), F.col("_worst.ts").alias("worst_ts"))
+
+
+def load_monitor(spark: SparkSession, source: str, state: str, expected: DataFrame) -> DataFrame:
+    """Run the load stream over what has arrived; return each area's days so far beside what was expected.
+
+    A late row changes its day again. ``expected`` should be stored, as every batch reads it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = day_deviations(batch, expected).withColumn("_batch", F.lit(batch_id).cast("long"))
+        out.write.mode("overwrite").parquet(f"{state}/sink/batch_id={batch_id}")
+
+    stream = spark.readStream.schema(LOAD_HISTORY).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(source)
+    query = (
+        day_updates(stream).writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint")
+        .foreachBatch(write).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return current(spark, f"{state}/sink", ["area", "day"])
+
+
+# The same figures over the whole tables.
+LIVE_LOAD_MONITOR_SQL = sql_with("""
+parsed AS (SELECT area, TRY_CAST(replace(date, ' ', 'T') AS TIMESTAMPTZ) AS ts, load FROM load_history),
+old AS (SELECT area, TRY_CAST(replace(date, ' ', 'T') AS TIMESTAMPTZ) AS ts, load FROM load_archive),
+keyed AS (
+  SELECT DISTINCT area, ts, load, weekofyear(timezone('UTC', ts)) AS week, isodow(timezone('UTC', ts)) AS day,
+         hour(timezone('UTC', ts)) AS hour, minute(timezone('UTC', ts)) AS minute
+  FROM parsed WHERE ts IS NOT NULL
+),
+expected AS (
+  SELECT area, weekofyear(timezone('UTC', ts)) AS week, isodow(timezone('UTC', ts)) AS day,
+         hour(timezone('UTC', ts)) AS hour, minute(timezone('UTC', ts)) AS minute, avg(load) AS e
+  FROM old GROUP BY ALL
+),
+compared AS (SELECT k.*, e.e, k.load - e.e AS off FROM keyed k LEFT JOIN expected e USING (area, week, day, hour, minute))
+""") + """
+SELECT area, CAST(timezone('UTC', ts) AS DATE) AS day, count(load) AS n_loads, count(off) AS n_compared,
+       CASE WHEN sum(e) FILTER (WHERE off IS NOT NULL) <> 0 THEN 100 * sum(off) / sum(e) FILTER (WHERE off IS NOT NULL) END AS deviation_pct,
+       arg_max(off, {'size': abs(off), 'early': -epoch_us(ts)}) FILTER (WHERE off IS NOT NULL) AS worst_mw,
+       arg_max(ts, {'size': abs(off), 'early': -epoch_us(ts)}) FILTER (WHERE off IS NOT NULL) AS worst_ts
+FROM compared GROUP BY 1, 2
+"""
+
 
 # DuckDB reference SQL of the late-arrival counts over the whole table.
 STREAM_LATE_READINGS_SQL = """
