@@ -1,11 +1,15 @@
 """Forecasts on tables whose history has the horizon's weeks of the year before."""
 
+import csv
+import datetime
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wattgrid.functions.timefn import parse_offset_time
+from wattgrid.models import mlp
 from wattgrid.plans import load_jobs, model_jobs
 from wattgrid.plans.common import load
 
@@ -52,6 +56,35 @@ def test_stored_models_forecast_without_training(spark, data, trained, monkeypat
         assert totals[ts] == (None if None in values else pytest.approx(sum(values)))
 
 
+def test_submission_has_a_column_per_entity_and_rows_in_time_order(spark, data, trained, tmp_path):
+    forecasts = {(r.entity, r.ts): r.forecast for r in model_jobs.entity_forecast(spark, data, trained).collect()}
+    model_jobs.forecast_submission(spark, data, str(tmp_path / "out"), trained)
+    (file,) = (tmp_path / "out").glob("*.csv")
+    with open(file, encoding="utf-8", newline="") as lines:
+        filled = list(csv.DictReader(lines))
+    entities = sorted({e for e, _ in forecasts})
+    assert list(filled[0]) == ["date", *[f"pred_{e}" for e in entities]]
+    times = [datetime.datetime.fromisoformat(r["date"]).astimezone(datetime.timezone.utc).replace(tzinfo=None) for r in filled]
+    assert times == sorted(times) and len(times) == len(set(times)) == sum(e == "France" for e, _ in forecasts)
+    for ts, row in zip(times, filled):
+        for e in entities:
+            value = forecasts[e, ts]
+            assert row[f"pred_{e}"] == "" if value is None else float(row[f"pred_{e}"]) == value
+
+
+def test_history_and_holdout_error_of_the_stored_models(spark, data, trained):
+    models = {r.entity: r for r in model_jobs.read_models(spark, trained).where("n_train > 0").collect()}
+    losses = {(r.entity, r.epoch): r.loss for r in model_jobs.training_history(spark, data, trained).collect()}
+    assert losses == {(e, i): loss for e, m in models.items() for i, loss in enumerate(m.losses, 1)}
+    held = spark.read.parquet(f"{trained}/split").where("is_holdout").collect()
+    for entity, m in models.items():
+        rows = [r for r in held if r.entity == entity]
+        x = np.array([[(r.x_all[i] - m.mean_all[i]) / m.scale_all[i] for i in m.positions] for r in rows])
+        y = np.array([(r.y - m.target_mean) / m.target_scale for r in rows])
+        error = np.mean((mlp.predict(mlp.unflatten(m.layer_sizes, m.params), x) - y) ** 2)
+        assert m.n_holdout == len(rows) == -(-m.n_history // 5) and m.holdout_mse == pytest.approx(error, rel=1e-4, abs=1e-6)
+
+
 def test_reloaded_models_score_alike(spark, data):
     rows = model_jobs.model_table_roundtrip(spark, data, **NETWORK).collect()
     assert sum(r.n_scored for r in rows) > 0 and all(r.max_abs_diff == 0 for r in rows)
