@@ -22,7 +22,8 @@ SEED_WORDS = 4
 MARGIN = 10  # words of a passage beyond both ends of the item
 MIN_SCORE = 0.5
 MIN_SHORT_SCORE = 0.75  # for items of which SEED_WORDS words alone would reach MIN_SCORE
-ITEMS_AT_ONCE = 50_000  # items that are sent to every task; more are searched in further passes
+ITEMS_AT_ONCE = 50_000  # items that are sent to every task, and their bytes; more are searched in further passes
+ITEM_BYTES_AT_ONCE = 8 << 20
 BYTES_AT_ONCE = 1 << 20
 FOUND = pa.schema([("key", pa.int64()), ("item", pa.int32()), ("first_word", pa.int32()), ("passage", pa.string())])
 
@@ -180,10 +181,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFram
 
     There is one row per text and item, with the best-aligned passage. Items of
     up to eight words must stand there nearly whole, those of under four words
-    exactly. Null texts hold nothing.
+    exactly. Null texts hold nothing, and empty tables give no rows.
     """
-    items = staged(benchmark.where("text is not null").select("item_id", "text").distinct()
-                   .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(max(1, -(-benchmark.count() // ITEMS_AT_ONCE))))), "leaks")
+    known = benchmark.where("text is not null").select("item_id", "text").distinct()
+    count, size = known.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    parts = max(1, -(-count // ITEMS_AT_ONCE), -(-size // ITEM_BYTES_AT_ONCE))
+    items = staged(known.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts))), "leaks")
     results = []
     for part in sorted(r[0] for r in items.select("part").distinct().collect()):
         rows = items.where(F.col("part") == part).orderBy("item_id", "text").collect()
@@ -203,9 +206,9 @@ def unioned(parts: list[DataFrame]) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark item."""
-    found = staged(leaks(docs, benchmark, text).select(F.col("key").alias("_leaked")).distinct(), "leaks")
-    return docs.join(broadcast_if_small(found), F.xxhash64(docs[text]) == F.col("_leaked"), "left_anti")
+    """``docs`` without the rows whose text holds a benchmark item; all of them if there are no items."""
+    found = broadcast_if_small(staged(leaks(docs, benchmark, text).select("key").distinct(), "leaks"))
+    return docs.join(found, F.xxhash64(docs[text]) == found["key"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
