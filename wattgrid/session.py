@@ -47,6 +47,10 @@ def configure(spark: SparkSession) -> SparkSession:
     # Series jobs hash their large grids by series key once; joins on
     # (series, instant) may then reuse that partitioning instead of reshuffling.
     spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    # Streams keep a state per key for good; on disk it does not fill the executors' memory.
+    # A stream that was started with another store keeps that one.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return spark
 
 
