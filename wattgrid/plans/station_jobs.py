@@ -18,6 +18,7 @@ from wattgrid.operators import quality as q
 from wattgrid.operators import readings as rd
 from wattgrid.operators.interpolate import interpolate_limited as fill_limited
 from wattgrid.operators.interpolate import block_for, interpolate_linear
+from wattgrid.operators.neighbours import EARTH_RADIUS_KM, borrow_nearest, ranked_neighbours
 from wattgrid.operators.rollup import department_weights as weights_of
 from wattgrid.operators.rollup import weighted_rollup
 from wattgrid.operators.timeline import densify
@@ -667,3 +668,66 @@ SELECT f.metro, f.station, f.ts, {', '.join(_masked(m) for m in M)}
 FROM f LEFT JOIN keepw k ON k.region = f.region
 """
 
+
+
+def metro_weather_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metro weather whose gaps are filled from the nearest station with a value.
+
+    Station outages longer than the limit of ``interpolate_limited`` leave a metro without
+    features, hence without forecasts. Each measure on its own is taken from the metro's
+    station or, where that has none, from the nearest other one. Metros whose station has
+    no readings have no known place and stay empty.
+    """
+    D = config.DOUBLE_MEASURES
+    tl = line(spark, data_dir)
+    grid = station_grid_from(readings(spark, data_dir), _weights(spark, data_dir), tl)
+    filled = fill_limited(grid, ["numer_sta"], "position", D, config.METRO_FILL_LIMIT, block_for(tl.count()))
+    # Read twice below: for the metros' own stations and for their neighbours.
+    folder = run_folder(spark, "station_series")
+    filled.select("numer_sta", "ts", *D).write.parquet(folder)
+    series = spark.read.parquet(folder)
+
+    metros = metro_stations(spark, data_dir).withColumnRenamed("station", "home")
+    places = raw_readings(spark, data_dir).groupBy("numer_sta").agg(
+        F.max("latitude").alias("latitude"), F.max("longitude").alias("longitude")).checkpoint()
+    homes = metros.select("home").distinct()
+    keep = q.mask_wide(region_mask(spark, data_dir).checkpoint(), measures=D)
+    own = densify(metros, tl).join(series.withColumnRenamed("numer_sta", "home"), ["home", "ts"], "left")
+    own = own.join(broadcast_if_small(keep), "region", "left")
+    own = own.withColumns({f"keep_{m}": F.coalesce(f"keep_{m}", F.lit(True)) for m in D})
+    # Metros that share a station may lie in regions that keep different measures.
+    out = borrow_nearest(own, series, ranked_neighbours(homes, places).checkpoint(), D)
+    return out.select("metro", "ts", *D, "n_borrowed", "farthest_km")
+
+
+def _sql_backup(m: str) -> str:
+    return (f"arg_min(f.{m}, r.rank) FILTER (WHERE f.{m} IS NOT NULL AND k.keep_{m} IS NOT FALSE) AS {m}, "
+            f"arg_min(r.km, r.rank) FILTER (WHERE f.{m} IS NOT NULL AND k.keep_{m} IS NOT FALSE) AS km_{m}, "
+            f"min(r.rank) FILTER (WHERE f.{m} IS NOT NULL AND k.keep_{m} IS NOT FALSE) AS rank_{m}")
+
+
+METRO_WEATHER_BACKUP_SQL = sql_with(SQL_CLEAN_LOAD, SQL_READINGS, SQL_MASK, SQL_KEEP, SQL_STATION_GRID) + f"""
+, f AS (
+  SELECT numer_sta, ts, {', '.join(sql_fill(m, 'numer_sta', config.METRO_FILL_LIMIT) for m in config.DOUBLE_MEASURES)}
+  FROM sgrid
+),
+places AS (SELECT numer_sta, radians(max(latitude)) AS lat, radians(max(longitude)) AS lon FROM station_readings GROUP BY 1),
+pairs AS (
+  SELECT m.metro, p.numer_sta, p.numer_sta <> m.station AS other,
+         2 * {EARTH_RADIUS_KM} * asin(sqrt(pow(sin((p.lat - h.lat) / 2), 2) + cos(h.lat) * cos(p.lat) * pow(sin((p.lon - h.lon) / 2), 2))) AS km
+  FROM metro_stations m JOIN places h ON h.numer_sta = m.station CROSS JOIN places p
+),
+ranks AS (SELECT *, row_number() OVER (PARTITION BY metro ORDER BY other, km, numer_sta) - 1 AS rank FROM pairs),
+best AS (
+  SELECT m.metro, t.ts, {', '.join(_sql_backup(m) for m in config.DOUBLE_MEASURES)}
+  FROM metro_stations m CROSS JOIN tl t
+  LEFT JOIN keepw k ON k.region = nfc_normalize(m.region)
+  LEFT JOIN ranks r ON r.metro = m.metro
+  LEFT JOIN f ON f.numer_sta = r.numer_sta AND f.ts = t.ts
+  GROUP BY m.metro, t.ts
+)
+SELECT metro, ts, {', '.join(config.DOUBLE_MEASURES)},
+       {' + '.join(f"CAST(coalesce(rank_{m}, 0) > 0 AS INTEGER)" for m in config.DOUBLE_MEASURES)} AS n_borrowed,
+       greatest({', '.join(f"CASE WHEN rank_{m} > 0 THEN km_{m} END" for m in config.DOUBLE_MEASURES)}) AS farthest_km
+FROM best
+"""
