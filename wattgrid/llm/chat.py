@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattgrid.llm.common import let, running_totals
+
 START, NEXT, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 ROLE_BREAK = "<|im_br|>"  # stands for a line feed inside a role name
 LEARNED_ROLE = "assistant"
@@ -30,14 +32,13 @@ def unescaped(text: Column) -> Column:
 
 def blocks(turns: Column) -> Column:
     """Sorted turns with adjacent ones of the same role merged: an array of (role, texts)."""
-    def add(done: Column, turn: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        merged = F.struct(turn["role"].alias("role"), F.array_append(last["texts"], turn["text"]).alias("texts"))
-        alone = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        return F.when(last["role"] == turn["role"], F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(merged))) \
-                .otherwise(F.concat(done, F.array(alone)))
+    def cut(ts: Column) -> Column:
+        changes = F.transform(ts, lambda t, i: F.when((i == 0) | (t["role"] != F.get(ts, i - 1)["role"]), i))
+        return let(F.filter(changes, lambda i: i.isNotNull()), lambda starts: F.transform(starts, lambda at, k: F.struct(
+            F.get(ts, at)["role"].alias("role"),
+            F.slice(ts, at + 1, F.coalesce(F.get(starts, k + 1), F.size(ts)) - at)["text"].alias("texts"))))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
+    return let(turns, cut)
 
 
 def pieces(merged: Column) -> Column:
@@ -54,16 +55,10 @@ def pieces(merged: Column) -> Column:
 
 def loss_spans(parts: Column) -> Column:
     """Start and length, in characters of the formatted string, of every text to learn."""
-    state = "struct<at:int,spans:array<struct<start:int,length:int>>>"
-
-    def step(s: Column, p: Column) -> Column:
-        start = s["at"] + F.length(p["before"])
-        span = F.array(F.struct(start.alias("start"), F.length(p["text"]).alias("length")))
-        return F.struct((start + F.length(p["text"]) + F.length(p["after"])).alias("at"),
-                        F.when(p["learned"], F.concat(s["spans"], span)).otherwise(s["spans"]).alias("spans")).cast(state)
-
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans")).cast(state)
-    return F.aggregate(parts, begin, step, lambda s: s["spans"])
+    ends = running_totals(F.transform(parts, lambda p: F.length(p["before"]) + F.length(p["text"]) + F.length(p["after"])))
+    spans = let(ends, lambda e: F.transform(parts, lambda p, i: F.when(p["learned"], F.struct(
+        (F.get(e, i) - F.length(p["after"]) - F.length(p["text"])).alias("start"), F.length(p["text"]).alias("length")))))
+    return F.filter(spans, lambda s: s.isNotNull())
 
 
 def formatted(turns: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from wattgrid.session import run_folder
 # White space that separates words: space, tab, line feed, vertical tab, form feed, return.
 BLANKS = " \t\n\x0b\f\r"
 
+TOTALS_BLOCK = 128  # numbers that running_totals adds up by appending
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``."""
@@ -34,6 +36,28 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running_totals(numbers: Column) -> Column:
+    """For each of an array's integers, the sum of it and all before it.
+
+    Appending to an array copies it, so totals are built for short blocks first and
+    then raised by what came before each block.
+    """
+    last = lambda xs: F.coalesce(F.get(xs, F.size(xs) - 1), F.lit(0))
+
+    def appended(xs: Column) -> Column:
+        return F.aggregate(xs, F.array().cast("array<int>"), lambda done, x: F.array_append(done, last(done) + x))
+
+    def by_block(xs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(xs), F.lit(1)), F.lit(TOTALS_BLOCK))
+        return F.transform(starts, lambda at: appended(F.slice(xs, at, F.lit(TOTALS_BLOCK))))
+
+    def raised(blocks: Column) -> Column:
+        return let(appended(F.transform(blocks, last)), lambda ends: F.flatten(F.transform(
+            blocks, lambda b, k: F.transform(b, lambda x: x + F.coalesce(F.get(ends, k - 1), F.lit(0))))))
+
+    return let(let(numbers, by_block), raised)
+
+
 def blank_words(text: Column) -> Column:
     """The words of ``text`` between white space; none for a null text.
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattgrid.llm.common import let, table
+from wattgrid.llm.common import let, running_totals, table
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # A run shorter than these lengths is no secret; longer matches are the same with and without the bound.
@@ -48,19 +48,15 @@ def spans(text: Column, pattern: str, kind: int, value_group: int = 0, signs: tu
     found = F.arrays_zip(F.split(text, pattern).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"))
-    state = f"struct<at:int,spans:array<{SPAN}>>"
+    matched = F.filter(found, lambda m: m["all"].isNotNull())
 
-    def step(s: Column, m: Column) -> Column:
-        start = s["at"] + F.length(m["gap"])
-        end = start + F.length(m["all"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(s["spans"], F.array(span)).alias("spans")).cast(state)
+    def placed(ms: Column) -> Column:
+        ends = running_totals(F.transform(ms, lambda m: F.length(m["gap"]) + F.length(m["all"])))
+        return let(ends, lambda e: F.transform(ms, lambda m, i: F.struct(
+            (F.get(e, i) - F.length(m["all"])).alias("start"), F.get(e, i).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"))))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans")).cast(state)
-    matched = F.filter(found, lambda m: m["all"].isNotNull())
     possible = reduce(lambda a, b: a | b, [text.contains(x) for x in signs], F.lit(not signs))
-    return F.when(possible & text.rlike(pattern), F.aggregate(matched, begin, step, lambda s: s["spans"])).otherwise(none)
+    return F.when(possible & text.rlike(pattern), let(matched, placed)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def known_secrets(text: Column) -> Column:
@@ -119,14 +115,32 @@ def log_ratio(value: Column, model: np.ndarray) -> Column:
         F.lit(0.0), lambda a, b: a + b))
 
 
+def up_to(places: Column, limits: Column) -> Column:
+    """For each of the ascending ``limits``, how many of ``places`` are not above it.
+
+    Both are sorted together, places as even and limits as odd numbers, so the work
+    does not grow with the product of their sizes.
+    """
+    merged = F.sort_array(F.concat(F.transform(places, lambda p: p.cast("long") * 2), F.transform(limits, lambda x: x.cast("long") * 2 + 1)))
+    at = F.filter(F.transform(merged, lambda x, i: F.when(x % 2 == 1, i)), lambda i: i.isNotNull())
+    return F.transform(at, lambda i, earlier: i - earlier)
+
+
+def apart(spans: Column, known: Column) -> Column:
+    """Those of the ascending, disjoint ``spans`` that overlap none of ``known``.
+
+    A span overlaps none if as many known ones begin before its end as end by its start.
+    """
+    begun = up_to(F.transform(known, lambda k: k["start"]), F.transform(spans, lambda s: s["end"] - 1))
+    ended = up_to(F.transform(known, lambda k: k["end"]), F.transform(spans, lambda s: s["start"]))
+    return let(begun, lambda b: let(ended, lambda e: F.filter(spans, lambda s, i: F.get(b, i) == F.get(e, i))))
+
+
 def secrets(text: Column, model: np.ndarray) -> Column:
     """All secrets of ``text``: the known formats, and random-looking strings outside them."""
-    def with_random(known: Column) -> Column:
-        apart = lambda c: ~F.exists(known, lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-        added = F.filter(spans(text, CANDIDATE, 3), lambda c: (log_ratio(c["value"], model) >= MIN_LOG_RATIO) & apart(c))
-        return F.sort_array(F.concat(known, added))
-
-    return let(known_secrets(text), with_random)
+    likely = F.filter(spans(text, CANDIDATE, 3), lambda c: log_ratio(c["value"], model) >= MIN_LOG_RATIO)
+    return let(known_secrets(text), lambda known: let(likely, lambda found: F.when(
+        F.size(found) > 0, F.sort_array(F.concat(known, apart(found, known)))).otherwise(known)))
 
 
 def masked(text: Column, found: Column) -> Column:
@@ -135,7 +149,7 @@ def masked(text: Column, found: Column) -> Column:
 
     def step(s: Column, x: Column) -> Column:
         new = F.concat(s["out"], F.array(F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(MASK)))
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.when(x["start"] >= s["at"], new).otherwise(s["out"]).alias("out")).cast(state)
+        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.when(x["start"] >= s["at"], new).otherwise(s["out"]).alias("out"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")).cast(state)
     done = lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text)))
