@@ -30,17 +30,17 @@ def add(stored, batch):
 def test_merge_goes_on_after_a_snapshot_that_was_never_logged(spark, tmp_path):
     table = str(tmp_path / "table")
     batches = spark.createDataFrame([("a", 1, 1), ("b", 1, 10), ("c", 1, 100)], "batch string, k int, v long")
-    empty = spark.createDataFrame([], "k int, v long")
-    io_jobs.merge_batches(spark, table, batches, "batch", empty, add, stop_after=1)
+    part = F.col("k").cast("string")
+    io_jobs.merge_batches(spark, table, batches, "batch", part, add, stop_after=1)
 
     def stopped(stored, batch):
         add(stored, batch).write.parquet(f"{table}/snapshot-000001-unfinished")
         raise KeyboardInterrupt
 
     with pytest.raises(KeyboardInterrupt):
-        io_jobs.merge_batches(spark, table, batches, "batch", empty, stopped)
+        io_jobs.merge_batches(spark, table, batches, "batch", part, stopped)
     for _ in range(2):
-        assert io_jobs.merge_batches(spark, table, batches, "batch", empty, add).first().v == 111
+        assert io_jobs.merge_batches(spark, table, batches, "batch", part, add).first().v == 111
 
 
 def test_unreadable_log_is_an_error_and_not_an_empty_one(spark, tmp_path):
@@ -48,7 +48,7 @@ def test_unreadable_log_is_an_error_and_not_an_empty_one(spark, tmp_path):
     (tmp_path / "table" / "_applied" / "part-0.parquet").write_text("not parquet")  # corrupted on purpose
     batches = spark.createDataFrame([("a", 1, 1)], "batch string, k int, v long")
     with pytest.raises(Exception):
-        io_jobs.merge_batches(spark, str(tmp_path / "table"), batches, "batch", batches.drop("batch").limit(0), add)
+        io_jobs.merge_batches(spark, str(tmp_path / "table"), batches, "batch", F.col("k").cast("string"), add)
 
 
 def test_quoted_value_survives_a_csv_round_trip(spark, tmp_path):
