@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattgrid.functions.timefn import calendar_columns, parse_offset_time
 from wattgrid.operators import baseline as bl
 from wattgrid.operators import quality as q
-from wattgrid.operators.interpolate import interpolate_limited, interpolate_linear
+from wattgrid.operators.interpolate import cut_spans, fill_spans, interpolate_limited, interpolate_linear, spans
 from wattgrid.operators.national import national_total
 from wattgrid.operators.rollup import department_weights, weighted_rollup
 from wattgrid.operators.splits import seeded_holdout
@@ -253,3 +253,17 @@ def test_metro_names_are_known_in_both_unicode_forms(spark):
     rows = [(unicodedata.normalize(form, n),) for n in names for form in ("NFC", "NFD")]
     got = [r[0] for r in spark.createDataFrame(rows, "area string").coalesce(1).select(is_metro("area")).collect()]
     assert got == [True, True, False, False, True, True, False, False]
+
+
+def test_spans_of_readings_fill_like_the_whole_grid(spark):
+    known = {"a": {3: (1.0, None), 4: (None, 5.0), 9: (7.0, None)}, "b": {1: (None, None)}, "c": {1: (2.0, 2.0), 12: (4.0, None)}}
+    grid = [(k, p, *known[k].get(p, (None, None))) for k in known for p in range(1, 13)]
+    schema = "numer_sta string, position bigint, t double, u double"
+    dense = spark.createDataFrame(grid, schema)
+    # A second, empty row at a position changes nothing.
+    rows = [r for r in grid if r[1] in known[r[0]]] + [("a", 3, None, None), ("c", 1, None, None)]
+    found = spans(spark.createDataFrame(rows, schema), ["numer_sta"], "position", ["t", "u"], 12)
+    flat = lambda df: sorted(tuple(r) for r in df.select("numer_sta", "position", F.array("t", "u").cast("string")).collect())
+    for stretches in (found, cut_spans(found, 5)):
+        assert flat(fill_spans(stretches, "position", ["t", "u"])) == flat(interpolate_linear(dense, ["numer_sta"], "position", ["t", "u"]))
+        assert flat(fill_spans(stretches, "position", ["t", "u"], 2)) == flat(interpolate_limited(dense, ["numer_sta"], "position", ["t", "u"], 2))

@@ -56,8 +56,10 @@ def test_filter_on_readings_reaches_the_scan(spark, small_dir):
 
 def test_interpolation_shuffles_the_grid_once_by_station(spark, small_dir):
     plan = _plan(station_jobs.interpolate_stations(spark, small_dir))
-    above_windows = plan.split("SortMergeJoin")[0]
-    assert "Exchange" not in above_windows
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert len(shuffles) == 1 and "hashpartitioning(numer_sta" in shuffles[0]
+    # Positions are made after that shuffle, so it carries the readings and not the grid.
+    assert "SortMergeJoin" not in plan and plan.index("Generate explode") < plan.index(shuffles[0])
 
 
 def test_region_features_deduplicate_the_readings_once(spark, small_dir):

@@ -9,6 +9,10 @@ a frame reaching to the end of the partition would be re-evaluated per row.
 
 A task holds one series. Series beyond ``SERIES_ROWS`` positions are cut into blocks,
 and each block learns the nearest known values around it from a short summary.
+
+Series with far fewer readings than positions need not be laid out before they are
+filled: ``spans`` finds the known values around each reading from the readings alone,
+and ``fill_spans`` makes the positions from them, after all sorting and shuffling.
 """
 
 from __future__ import annotations
@@ -118,3 +122,50 @@ def interpolate_limited(df: DataFrame, key: list[str], order: str, cols: list[st
             F.when(reach & np_.isNotNull(), _between(c, order)).when(reach, F.col(f"_pv_{c}")),
         )
     return a.withColumns(filled).drop(*_helpers(cols))
+
+
+def spans(readings: DataFrame, key: list[str], order: str, cols: list[str], positions: int) -> DataFrame:
+    """The stretch of positions from each reading to the next, with the known values around it.
+
+    ``readings`` has the positions at which a series has a row, among 1 to ``positions``;
+    the first stretch also holds what comes before it. Together the stretches of a series
+    hold each position once, also if rows share one. Adds ``_from`` and ``_to``; ``order`` stays.
+    """
+    by = f"OVER (PARTITION BY {', '.join(f'`{k}`' for k in key)} ORDER BY `{order}`)"
+    up = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    known = readings.withColumns({f"_at_{c}": F.when(F.col(c).isNotNull(), F.col(order)) for c in cols})
+    found = {"_from": F.expr(f"if(lag(`{order}`) {by} IS NULL, 1, `{order}`)"),
+             "_to": F.expr(f"coalesce(lead(`{order}`) {by} - 1, {positions})")}
+    for c in cols:
+        found[f"_pv_{c}"] = F.last(F.col(c).cast("double"), ignorenulls=True).over(up)
+        found[f"_pp_{c}"] = F.last(f"_at_{c}", ignorenulls=True).over(up)
+        found[f"_nv_{c}"] = F.expr(f"lead(CAST(`{c}` AS DOUBLE)) IGNORE NULLS {by}")
+        found[f"_np_{c}"] = F.expr(f"lead(`_at_{c}`) IGNORE NULLS {by}")
+    return known.withColumns(found).where("_from <= _to").drop(*cols, *[f"_at_{c}" for c in cols])
+
+
+def cut_spans(stretches: DataFrame, length: int) -> DataFrame:
+    """Cut the stretches where blocks of ``length`` positions end; adds ``_block``."""
+    first, last = F.expr(f"(_from - 1) div {length}"), F.expr(f"(_to - 1) div {length}")
+    cut = stretches.withColumn("_block", F.explode(F.sequence(first, last)))
+    return cut.withColumns({"_from": F.greatest("_from", F.col("_block") * length + 1),
+                            "_to": F.least("_to", (F.col("_block") + 1) * length)})
+
+
+def fill_spans(stretches: DataFrame, order: str, cols: list[str], limit: int | None = None) -> DataFrame:
+    """Every position of the stretches, with the values of ``interpolate_linear``.
+
+    With ``limit``, with those of ``interpolate_limited``.
+    """
+    rows = stretches.drop(order).withColumn(order, F.explode(F.sequence("_from", "_to"))).drop("_from", "_to")
+    filled = {}
+    for c in cols:
+        pv, pp, nv, np_ = (F.col(f"_{kind}_{c}") for kind in ("pv", "pp", "nv", "np"))
+        after = F.when(F.col(order) == pp, pv)
+        if limit is not None:
+            reach = (F.col(order) > pp) & ((F.col(order) - pp) <= limit)
+            filled[c] = after.when(reach & np_.isNotNull(), _between(c, order)).when(reach, pv)
+        else:
+            # Before the first reading, the nearest value is its own or the next one.
+            filled[c] = after.when((F.col(order) > pp) & np_.isNotNull(), _between(c, order)).otherwise(F.coalesce(pv, nv))
+    return rows.withColumns(filled).drop(*_helpers(cols))

@@ -17,7 +17,7 @@ from wattgrid.functions.timefn import on_slot_grid
 from wattgrid.operators import quality as q
 from wattgrid.operators import readings as rd
 from wattgrid.operators.interpolate import interpolate_limited as fill_limited
-from wattgrid.operators.interpolate import block_for, interpolate_linear
+from wattgrid.operators.interpolate import block_for, fill_spans, interpolate_linear, spans
 from wattgrid.operators.neighbours import EARTH_RADIUS_KM, borrow_nearest, ranked_neighbours
 from wattgrid.operators.rollup import department_weights as weights_of
 from wattgrid.operators.rollup import weighted_rollup
@@ -391,6 +391,24 @@ def station_grid_from(ingested: DataFrame, weights: DataFrame, tl: DataFrame) ->
     return grid.repartition("numer_sta").join(obs.repartition("numer_sta"), ["numer_sta", "ts"], "left")
 
 
+def station_spans(ingested: DataFrame, weights: DataFrame, tl: DataFrame, measures: list[str] = M) -> DataFrame:
+    """The rows of ``station_grid_from`` as stretches between readings (see ``spans``).
+
+    ``fill_spans`` makes the grid's rows from them with their gaps filled. Only the
+    readings are shuffled and sorted, once, and not the grid.
+    """
+    stations = rd.station_attributes(ingested, ["nom_reg", "code_dep"]).withColumnRenamed("nom_reg", "region")
+    w = broadcast_if_small(weights.select(F.col("CODDEP").alias("code_dep"), "ratio"))
+    stations = stations.join(w, "code_dep", "left").select("region", "numer_sta", "ratio").checkpoint()
+    latest = rd.latest_versions(ingested.select(*rd.READING_KEY, "received_at", *measures).repartition("numer_sta"))
+    placed = latest.join(broadcast_if_small(tl.select(F.col("ts").alias("date"), "position")), "date", "left")
+    # Readings between two instants count for nothing but keep their station in the grid.
+    on_line = {m: F.when(F.col("position").isNotNull(), F.col(m)) for m in measures}
+    rows = placed.select("numer_sta", F.coalesce("position", F.lit(1)).alias("position"), *[c.alias(m) for m, c in on_line.items()])
+    found = spans(rows, ["numer_sta"], "position", measures, tl.count())
+    return found.join(broadcast_if_small(stations), "numer_sta")
+
+
 _WEIGHTS: dict[tuple, DataFrame] = {}
 
 
@@ -425,9 +443,9 @@ SELECT region, numer_sta, ts, ratio, {_MEASURE_LIST} FROM sgrid
 
 def interpolate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's gaps filled linearly by position, ends held flat."""
-    grid = station_grid_from(readings(spark, data_dir), _weights(spark, data_dir), line(spark, data_dir))
-    filled = interpolate_linear(grid, ["numer_sta"], "position", M, block_for(line(spark, data_dir).count()))
-    return filled.select("region", "numer_sta", "ts", "ratio", *M)
+    tl = line(spark, data_dir)
+    filled = fill_spans(station_spans(readings(spark, data_dir), _weights(spark, data_dir), tl), "position", M)
+    return filled.join(broadcast_if_small(tl), "position").select("region", "numer_sta", "ts", "ratio", *M)
 
 
 def sql_fill(m: str, key: str, limit: int | None = None) -> str:
