@@ -17,11 +17,11 @@ from wattgrid.functions.timefn import on_slot_grid
 from wattgrid.operators import quality as q
 from wattgrid.operators import readings as rd
 from wattgrid.operators.interpolate import interpolate_limited as fill_limited
-from wattgrid.operators.interpolate import block_for, fill_spans, interpolate_linear, spans
+from wattgrid.operators.interpolate import block_for, cut_spans, fill_spans, spans
 from wattgrid.operators.neighbours import EARTH_RADIUS_KM, borrow_nearest, ranked_neighbours
 from wattgrid.operators.rollup import department_weights as weights_of
 from wattgrid.operators.rollup import weighted_rollup
-from wattgrid.operators.timeline import densify
+from wattgrid.operators.timeline import DENSIFY_BLOCK, densify
 from wattgrid.plans import load_jobs
 from wattgrid.plans.common import SQL_CLEAN_LOAD, SQL_CUTOFF, line, sql_with
 from wattgrid.session import run_folder
@@ -479,9 +479,12 @@ SELECT region, numer_sta, ts, ratio, {_MEASURE_LIST} FROM interp
 def regional_weather(spark: SparkSession, data_dir: str, compat: bool = False,
                      mask: DataFrame | None = None) -> DataFrame:
     """Weighted regional weather per region and instant, with the region's mask applied."""
-    grid = station_grid_from(readings(spark, data_dir), _weights(spark, data_dir), line(spark, data_dir))
-    filled = interpolate_linear(grid, ["numer_sta"], "position", M, block_for(line(spark, data_dir).count()))
-    rolled = weighted_rollup(filled, ["region", "ts"], compat=compat)
+    tl = line(spark, data_dir)
+    stretches = cut_spans(station_spans(readings(spark, data_dir), _weights(spark, data_dir), tl), DENSIFY_BLOCK)
+    # All stations of a region and block meet in one task before their positions are made.
+    filled = fill_spans(stretches.repartition("region", "_block"), "position", M)
+    rolled = weighted_rollup(filled, ["region", "_block", "position"], compat=compat)
+    rolled = rolled.join(broadcast_if_small(tl.select("ts", "position")), "position").drop("_block", "position")
     mask = mask if mask is not None else region_mask(spark, data_dir).checkpoint()
     return q.apply_mask(rolled, q.mask_wide(mask), "region")
 
