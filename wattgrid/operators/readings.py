@@ -65,7 +65,9 @@ def classify_versions(raw: DataFrame, known_departments: DataFrame) -> DataFrame
     superseded (a later version of the same station and date exists), ok.
     ``known_departments`` has one column ``CODDEP`` and is small.
     """
-    versions = raw.groupBy("numer_sta", "date", "received_at").agg(F.count(F.lit(1)).alias("n_copies"))
+    # Dealt out once for the copies of a version and for the versions of a reading.
+    dealt = raw.select(*READING_KEY, "received_at").repartition(*READING_KEY)
+    versions = dealt.groupBy("numer_sta", "date", "received_at").agg(F.count(F.lit(1)).alias("n_copies"))
     attrs = station_attributes(raw, ["code_dep"]).checkpoint()
     versions = versions.join(broadcast_if_small(attrs), "numer_sta", "left")
     latest = F.max("received_at").over(Window.partitionBy(*READING_KEY))

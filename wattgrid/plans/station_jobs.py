@@ -114,7 +114,7 @@ def readings_validate(spark: SparkSession, data_dir: str, out_dir: str | None =
     classified.write.mode("errorifexists").parquet(f"{out}/classified")
     stored = spark.read.parquet(f"{out}/classified")
     ok_keys = stored.filter(F.col("status") == "ok").select("numer_sta", "date", "received_at")
-    clean = rd.latest_versions(readings(spark, data_dir)).join(
+    clean = rd.latest_versions(readings(spark, data_dir).repartition(*rd.READING_KEY)).join(
         ok_keys, ["numer_sta", "date", "received_at"], "left_semi"
     )
     clean.write.mode("errorifexists").parquet(f"{out}/clean")
