@@ -605,7 +605,8 @@ def weather_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_all_columns(spark, data_dir, "station_readings")
     measures = rd.numeric_columns(raw.schema, config.NOT_WEATHER)
-    latest = rd.latest_versions(raw.select(*rd.READING_KEY, "received_at", *measures))
+    # Few readings have several versions: dealt out as they are, they are smaller than as partial results.
+    latest = rd.latest_versions(raw.select(*rd.READING_KEY, "received_at", *measures).repartition(*rd.READING_KEY))
     regions = rd.station_attributes(raw, ["nom_reg"]).select("numer_sta", nfc("nom_reg").alias("region")).checkpoint()
     rows = latest.withColumn("month", F.trunc(F.to_date("date"), "month")).join(broadcast_if_small(regions), "numer_sta")
     return rd.measure_summary(rows, ["region", "month"], measures)
