@@ -3,6 +3,8 @@ and that no job pairs rows by a cartesian product."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from wattgrid.plans import feature_jobs, load_jobs, station_jobs
@@ -66,3 +68,11 @@ def test_region_features_deduplicate_the_readings_once(spark, small_dir):
     mask = station_jobs.region_mask(spark, small_dir).checkpoint()
     plan = _plan(feature_jobs.region_feature_rows(spark, small_dir, mask))
     assert sum("partial_max_by" in line for line in plan.splitlines()) == 1
+
+
+def test_stations_are_summed_up_before_their_positions_are_shuffled(spark, small_dir):
+    plan = _plan(station_jobs.weighted_weather_rollup_compat(spark, small_dir))
+    summed, made = plan.index("partial_sum"), plan.index("Generate explode")
+    shuffles = [at.start() for at in re.finditer("Exchange hashpartitioning", plan)]
+    # From the result down: a shuffle of sums, then the one of the readings.
+    assert shuffles[0] < summed < made < shuffles[1]

@@ -24,12 +24,12 @@ def station_attributes(df: DataFrame, cols: list[str]) -> DataFrame:
     return few.groupBy("numer_sta").agg(*[F.max(c).alias(c) for c in cols])
 
 
-def _text_columns(df: DataFrame) -> list[str]:
+def _text_columns(df: DataFrame, key: list[str]) -> list[str]:
     return [f.name for f in df.schema.fields
-            if f.name not in READING_KEY and isinstance(f.dataType, T.StringType)]
+            if f.name not in key and isinstance(f.dataType, T.StringType)]
 
 
-def latest_versions(ingested: DataFrame, with_count: bool = False) -> DataFrame:
+def latest_versions(ingested: DataFrame, with_count: bool = False, key: list[str] = READING_KEY) -> DataFrame:
     """One row per (station, date): the version received last.
 
     Each numeric column is taken with its own ``max_by(value, received_at)``,
@@ -37,16 +37,17 @@ def latest_versions(ingested: DataFrame, with_count: bool = False) -> DataFrame:
     with a partial combine before the shuffle instead of sorting the readings.
     Rows equal in station, date and arrival time are copies, so ties are
     harmless. Text attributes (department, region) are constant per station
-    and are joined back from a per-station table.
+    and are joined back from a per-station table. ``key`` may name more columns that
+    are constant per station, by which the rows are already dealt out.
     """
-    text = _text_columns(ingested)
-    numeric = [c for c in ingested.columns if c not in READING_KEY + ["received_at"] + text]
+    text = _text_columns(ingested, key)
+    numeric = [c for c in ingested.columns if c not in [*key, "received_at", *text]]
     source, extra = ingested, []
     if with_count:
         # Collapse exact copies first; then each row is one version.
-        source = ingested.groupBy(*READING_KEY, "received_at").agg(*[F.max(c).alias(c) for c in numeric])
+        source = ingested.groupBy(*key, "received_at").agg(*[F.max(c).alias(c) for c in numeric])
         extra = [F.count(F.lit(1)).alias("n_versions")]
-    latest = source.groupBy(*READING_KEY).agg(
+    latest = source.groupBy(*key).agg(
         F.max("received_at").alias("received_at"),
         *[F.max_by(c, "received_at").alias(c) for c in numeric],
         *extra,

@@ -17,11 +17,11 @@ from wattgrid.functions.timefn import on_slot_grid
 from wattgrid.operators import quality as q
 from wattgrid.operators import readings as rd
 from wattgrid.operators.interpolate import interpolate_limited as fill_limited
-from wattgrid.operators.interpolate import block_for, cut_spans, fill_spans, spans
+from wattgrid.operators.interpolate import block_for, fill_spans, spans
 from wattgrid.operators.neighbours import EARTH_RADIUS_KM, borrow_nearest, ranked_neighbours
 from wattgrid.operators.rollup import department_weights as weights_of
 from wattgrid.operators.rollup import weighted_rollup
-from wattgrid.operators.timeline import DENSIFY_BLOCK, densify
+from wattgrid.operators.timeline import densify
 from wattgrid.plans import load_jobs
 from wattgrid.plans.common import SQL_CLEAN_LOAD, SQL_CUTOFF, line, sql_with
 from wattgrid.session import run_folder
@@ -391,22 +391,35 @@ def station_grid_from(ingested: DataFrame, weights: DataFrame, tl: DataFrame) ->
     return grid.repartition("numer_sta").join(obs.repartition("numer_sta"), ["numer_sta", "ts"], "left")
 
 
-def station_spans(ingested: DataFrame, weights: DataFrame, tl: DataFrame, measures: list[str] = M) -> DataFrame:
+# Stations of a region whose gaps are filled in one task and weighted there.
+STATIONS_TOGETHER = 8
+
+
+def station_spans(ingested: DataFrame, weights: DataFrame, tl: DataFrame, measures: list[str] = M,
+                  together: int | None = None) -> DataFrame:
     """The rows of ``station_grid_from`` as stretches between readings (see ``spans``).
 
     ``fill_spans`` makes the grid's rows from them with their gaps filled. Only the
-    readings are shuffled and sorted, once, and not the grid.
+    readings are shuffled and sorted, once, and not the grid. With ``together``, so many
+    stations of a region meet in a task, which can combine them before any further shuffle.
     """
     stations = rd.station_attributes(ingested, ["nom_reg", "code_dep"]).withColumnRenamed("nom_reg", "region")
     w = broadcast_if_small(weights.select(F.col("CODDEP").alias("code_dep"), "ratio"))
-    stations = stations.join(w, "code_dep", "left").select("region", "numer_sta", "ratio").checkpoint()
-    latest = rd.latest_versions(ingested.select(*rd.READING_KEY, "received_at", *measures).repartition("numer_sta"))
+    stations = stations.join(w, "code_dep", "left").select("region", "numer_sta", "ratio")
+    rows, key = ingested.select(*rd.READING_KEY, "received_at", *measures), ["numer_sta"]
+    if together:
+        in_region = F.row_number().over(Window.partitionBy("region").orderBy("numer_sta")) - 1
+        stations = stations.withColumn("_group", F.xxhash64("region", F.floor(in_region / together))).checkpoint()
+        rows, key = rows.join(broadcast_if_small(stations.select("numer_sta", "_group")), "numer_sta"), ["_group", "numer_sta"]
+    else:
+        stations = stations.checkpoint()
+    latest = rd.latest_versions(rows.repartition(key[0]), key=[*key, "date"])
     placed = latest.join(broadcast_if_small(tl.select(F.col("ts").alias("date"), "position")), "date", "left")
     # Readings between two instants count for nothing but keep their station in the grid.
     on_line = {m: F.when(F.col("position").isNotNull(), F.col(m)) for m in measures}
-    rows = placed.select("numer_sta", F.coalesce("position", F.lit(1)).alias("position"), *[c.alias(m) for m, c in on_line.items()])
-    found = spans(rows, ["numer_sta"], "position", measures, tl.count())
-    return found.join(broadcast_if_small(stations), "numer_sta")
+    rows = placed.select(*key, F.coalesce("position", F.lit(1)).alias("position"), *[c.alias(m) for m, c in on_line.items()])
+    found = spans(rows, key, "position", measures, tl.count()).drop("_group")
+    return found.join(broadcast_if_small(stations.drop("_group")), "numer_sta")
 
 
 _WEIGHTS: dict[tuple, DataFrame] = {}
@@ -480,11 +493,11 @@ def regional_weather(spark: SparkSession, data_dir: str, compat: bool = False,
                      mask: DataFrame | None = None) -> DataFrame:
     """Weighted regional weather per region and instant, with the region's mask applied."""
     tl = line(spark, data_dir)
-    stretches = cut_spans(station_spans(readings(spark, data_dir), _weights(spark, data_dir), tl), DENSIFY_BLOCK)
-    # All stations of a region and block meet in one task before their positions are made.
-    filled = fill_spans(stretches.repartition("region", "_block"), "position", M)
-    rolled = weighted_rollup(filled, ["region", "_block", "position"], compat=compat)
-    rolled = rolled.join(broadcast_if_small(tl.select("ts", "position")), "position").drop("_block", "position")
+    stretches = station_spans(readings(spark, data_dir), _weights(spark, data_dir), tl, together=STATIONS_TOGETHER)
+    filled = fill_spans(stretches, "position", M)
+    # Each task sums up the stations that it has filled, so few rows are shuffled however many stations there are.
+    rolled = weighted_rollup(filled, ["region", "position"], compat=compat)
+    rolled = rolled.join(broadcast_if_small(tl.select("ts", "position")), "position").drop("position")
     mask = mask if mask is not None else region_mask(spark, data_dir).checkpoint()
     return q.apply_mask(rolled, q.mask_wide(mask), "region")
 
