@@ -8,6 +8,7 @@ import re
 import pytest
 
 from wattgrid.plans import feature_jobs, load_jobs, station_jobs
+from wattgrid.session import configure
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIRING_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -76,3 +77,16 @@ def test_stations_are_summed_up_before_their_positions_are_shuffled(spark, small
     shuffles = [at.start() for at in re.finditer("Exchange hashpartitioning", plan)]
     # From the result down: a shuffle of sums, then the one of the readings.
     assert shuffles[0] < summed < made < shuffles[1]
+
+
+def test_shuffles_have_many_parts_at_first(spark, small_dir):
+    plan = _plan(station_jobs.reading_repeats_report(spark, small_dir))
+    assert all(int(n) >= 600 for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan))
+
+
+def test_size_of_shuffle_parts_chosen_for_the_session_stays(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    other = spark.newSession()
+    other.conf.set(name, "8m")
+    configure(other)
+    assert other.conf.get(name) == "8m"

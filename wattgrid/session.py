@@ -38,11 +38,23 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "wat
     return spark
 
 
+# Adaptive execution joins small parts of a shuffle but does not split large ones, and
+# readings take many times their compressed size in memory. With many parts at first,
+# joined up to a modest size, the memory of a task does not grow with the input.
+SHUFFLE_SIZES = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "600",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for name, value in SHUFFLE_SIZES.items():
+        if spark.conf.get(name, None) is None:  # a session's own choice stays
+            spark.conf.set(name, value)
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     # Series jobs hash their large grids by series key once; joins on
     # (series, instant) may then reuse that partitioning instead of reshuffling.
