@@ -42,8 +42,8 @@ def seasonal_baseline(load: DataFrame, cutoff: str = config.CUTOFF_UTC,
 
 def area_grid(load: DataFrame, line: DataFrame) -> DataFrame:
     """Every area of the load paired with every timeline instant, with its load."""
-    areas = load.select("area").distinct()
-    grid = densify(areas, line)
+    # The load is dealt out by area, too: neither it nor the grid is shuffled for the join.
+    grid = densify(load.select("area").distinct(), line, by="area")
     return grid.join(load.select("area", "ts", "load"), ["area", "ts"], "left")
 
 

@@ -33,10 +33,12 @@ def clean_load(raw: DataFrame) -> DataFrame:
     """One row per (area, ts): its load and the number of input rows.
 
     Repeated rows of a key carry the same load, so any non-null value is it.
+    Rows are dealt out by area, so that later steps on an area's series need no other shuffle.
     """
     return (
         parse_load(raw)
         .filter(F.col("ts").isNotNull())
+        .repartition("area")
         .groupBy("area", "ts")
         .agg(F.max("load").alias("load"), F.count(F.lit(1)).alias("n_rows"))
     )
@@ -84,18 +86,19 @@ def timeline(load_raw: DataFrame, slots_raw: DataFrame, cutoff: str = config.CUT
     return ranked.checkpoint() if materialise else ranked
 
 
-def densify(keys: DataFrame, line: DataFrame, n_positions: int | None = None) -> DataFrame:
+def densify(keys: DataFrame, line: DataFrame, n_positions: int | None = None, by: str | None = None) -> DataFrame:
     """Every row of ``keys`` paired with every timeline instant.
 
     ``line`` must be a materialised timeline with consecutive positions. Each
     key is expanded into position blocks, the blocks are spread over tasks,
     and positions are joined back to instants, so no task builds a whole key's
-    series alone and no cartesian product is planned.
+    series alone and no cartesian product is planned. With ``by``, the blocks are
+    dealt out by that column instead, to meet other rows that are dealt out alike.
     """
     n = n_positions if n_positions is not None else line.count()
     n_blocks = max(1, -(-n // DENSIFY_BLOCK))
     blocks = keys.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    blocks = blocks.repartition("_block", *keys.columns)
+    blocks = blocks.repartition(by) if by else blocks.repartition("_block", *keys.columns)
     start = F.col("_block") * DENSIFY_BLOCK + 1
     stop = F.least(start + DENSIFY_BLOCK - 1, F.lit(n))
     spread = blocks.withColumn("position", F.explode(F.sequence(start, stop).cast("array<bigint>")))
