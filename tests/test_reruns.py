@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wattgrid.plans import io_jobs, load_jobs
 from wattgrid.sources.csv_io import read_delimited, write_delimited
-from wattgrid.streaming.jobs import national_updates
+from wattgrid.sources.schemas import STATION_READINGS
+from wattgrid.streaming.jobs import ingest_latest, national_updates
 
 
 def test_appended_rows_reach_the_timeline(spark, small_dir, tmp_path):
@@ -62,3 +63,21 @@ def test_instant_with_metros_only_stays_in_the_national_stream(spark):
                                  "date string, area string, load double")
     got = {r.ts: len(r.loads) for r in national_updates(rows).collect()}
     assert sorted(got.values()) == [0, 1] and isinstance(next(iter(got)), datetime.datetime)
+
+
+def reading(spark, *rows):
+    """Made-up readings of (minute, temperature, minute of arrival) of one station."""
+    at = lambda minute: datetime.datetime(2021, 5, 1, 12, minute)
+    names = [f.name for f in STATION_READINGS.fields]
+    known = [{"numer_sta": "01001", "code_dep": "01", "nom_reg": "Y", "date": at(m), "t": t, "received_at": at(r)} for m, t, r in rows]
+    return spark.createDataFrame([tuple(k.get(n) for n in names) for k in known], STATION_READINGS)
+
+
+def test_stream_keeps_the_version_received_last_even_if_an_older_one_comes_later(spark, tmp_path):
+    source, state = str(tmp_path / "source"), str(tmp_path / "state")
+    for rows, expected in (([(0, 1.0, 5), (0, 2.0, 9)], {0: 2.0}), ([(0, 3.0, 7), (30, 4.0, 31)], {0: 2.0, 30: 4.0})):
+        reading(spark, *rows).write.mode("append").parquet(source)
+        table = ingest_latest(spark, source, state).collect()
+        assert len(table) == len(expected) and {r.date.minute: r.t for r in table} == expected
+    # Progress is kept, but no state that grows with the readings.
+    assert os.path.isdir(f"{state}/checkpoint/offsets") and not os.path.exists(f"{state}/checkpoint/state")

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingest and running-total jobs.
 
 Sources are folders of Parquet files read in arrival order, up to
-``FILES_PER_BATCH`` in one micro-batch. State lives in Spark's checkpointed state store and
+``FILES_PER_BATCH`` in one micro-batch. State, where a result needs any, lives in Spark's checkpointed state store and
 no watermark is set, so late rows are never dropped; the state of a key is
 bounded (versions of one reading, readings of one half-hour, regions of one
 instant). Each micro-batch writes the keys it updated, with the batch id, to
@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from wattgrid import config
 from wattgrid.functions.text import is_metro
 from wattgrid.functions.timefn import parse_offset_time, seasonal_key, slot_floor, whole_minutes_between
+from wattgrid.operators.readings import READING_KEY, latest_versions
 from wattgrid.plans.common import sql_with
 from wattgrid.sources.schemas import LOAD_HISTORY, STATION_READINGS
 from wattgrid.sources.tables import ingest_readings
 
-READING_PAYLOAD = [c for c in config.READING_COLUMNS if c not in ("numer_sta", "date")]
-
 FILES_PER_BATCH = 200
 
 
@@ -65,21 +64,30 @@ def reading_stream(spark: SparkSession, source: str, files_per_batch: int = FILE
 
 # --------------------------------------------------------------------------- latest versions
 
-def latest_versions_updates(stream: DataFrame) -> DataFrame:
-    """Per (station, date), the version with the latest arrival time so far."""
-    ingested = ingest_readings(stream, lookup=False)
-    agg = ingested.groupBy("numer_sta", "date").agg(
-        F.max_by(F.struct(*READING_PAYLOAD), F.col("received_at")).alias("_v")
-    )
-    return agg.select("numer_sta", "date", *[F.col(f"_v.{c}").alias(c) for c in READING_PAYLOAD])
+def _latest_writer(sink: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest_versions(ingest_readings(batch).repartition(*READING_KEY)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+
+    return write
 
 
 def ingest_latest(spark: SparkSession, source: str, state: str) -> DataFrame:
-    """Run the latest-version stream over what has arrived; return the table so far."""
-    run_until_caught_up(latest_versions_updates(reading_stream(spark, source)),
-                        f"{state}/sink", f"{state}/checkpoint")
-    out = current(spark, f"{state}/sink", ["numer_sta", "date"])
-    return out.select(*config.READING_COLUMNS)
+    """Run the latest-version stream over what has arrived; return the table so far.
+
+    Each micro-batch adds the newest version that it has of every reading, and the table
+    is the newest of those. A version carries its own arrival time, so the stream needs no
+    state beyond its progress, which would grow with every reading that has ever come.
+    """
+    query = (
+        reading_stream(spark, source).writeStream
+        .option("checkpointLocation", f"{state}/checkpoint")
+        .foreachBatch(_latest_writer(f"{state}/sink"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    versions = spark.read.parquet(f"{state}/sink").select(*config.READING_COLUMNS)
+    return latest_versions(versions.repartition(*READING_KEY))
 
 
 # --------------------------------------------------------------------------- lateness counts
