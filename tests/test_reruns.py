@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattgrid.plans import io_jobs, load_jobs
 from wattgrid.sources.csv_io import read_delimited, write_delimited
 from wattgrid.sources.schemas import STATION_READINGS
-from wattgrid.streaming.jobs import ingest_latest, national_updates
+from wattgrid.streaming.jobs import _bucket_from_versions, bucket_updates, ingest_latest, national_updates
 
 
 def test_appended_rows_reach_the_timeline(spark, small_dir, tmp_path):
@@ -81,3 +81,10 @@ def test_stream_keeps_the_version_received_last_even_if_an_older_one_comes_later
         assert len(table) == len(expected) and {r.date.minute: r.t for r in table} == expected
     # Progress is kept, but no state that grows with the readings.
     assert os.path.isdir(f"{state}/checkpoint/offsets") and not os.path.exists(f"{state}/checkpoint/state")
+
+
+def test_half_hour_averages_of_a_slot_take_one_version_per_reading_without_a_shuffle(spark):
+    slots = bucket_updates(reading(spark, (0, 1.0, 5), (0, 3.0, 9), (10, 5.0, 12), (20, None, 21), (40, None, 41))).checkpoint()
+    got = _bucket_from_versions(slots)
+    assert {r.slot.minute: (r.n_readings, r.t) for r in got.collect()} == {0: (3, 4.0), 30: (1, None)}
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()

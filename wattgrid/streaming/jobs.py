@@ -112,15 +112,21 @@ def late_readings(spark: SparkSession, source: str, state: str) -> DataFrame:
 # --------------------------------------------------------------------------- half-hour buckets
 
 def _bucket_from_versions(batch: DataFrame) -> DataFrame:
-    """Averages per slot from each slot's stored versions (latest per date wins)."""
-    v = batch.select("numer_sta", "slot", F.explode("versions").alias("v"))
-    latest = v.groupBy("numer_sta", "slot", F.col("v.date").alias("date")).agg(
-        F.max_by("v", F.col("v.received_at")).alias("v")
-    )
-    return latest.groupBy("numer_sta", "slot").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        *[F.avg(F.col(f"v.{m}").cast("double")).alias(m) for m in config.MEASURES],
-    )
+    """Averages per slot from each slot's stored versions (latest per date wins).
+
+    A row has all versions of its slot, so nothing is shuffled.
+    """
+    # In order of date and arrival, the last version of each date is the one before another date.
+    ordered = batch.withColumn("versions", F.sort_array("versions"))
+    last = lambda v, i: ~F.coalesce(F.get("versions", i + 1)["date"].eqNullSafe(v["date"]), F.lit(False))
+    latest = ordered.select("numer_sta", "slot", F.filter("versions", last).alias("versions"))
+
+    def mean(m: str):
+        known = F.filter(F.transform("versions", lambda v: v[m].cast("double")), lambda x: x.isNotNull())
+        return F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, x: total + x), F.size(known))
+
+    return latest.select("numer_sta", "slot", F.size("versions").cast("bigint").alias("n_readings"),
+                         *[mean(m).alias(m) for m in config.MEASURES])
 
 
 def bucket_updates(stream: DataFrame) -> DataFrame:
