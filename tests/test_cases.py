@@ -174,6 +174,16 @@ def test_holdout_independent_of_partitioning(spark):
     assert a == b and len(a) == 100
 
 
+def test_stations_with_longer_series_are_dealt_out_in_smaller_groups(spark):
+    from wattgrid.plans.station_jobs import grouped_stations
+
+    def groups(readings: int) -> int:
+        stations = spark.createDataFrame([("R", f"s{i}", readings) for i in range(6)], "region string, numer_sta string, _n long")
+        return grouped_stations(stations, 300).select("_group").distinct().count()
+
+    assert [groups(n) for n in (50, 100, 300, 900)] == [1, 2, 6, 6]
+
+
 def test_national_total_excludes_metros_and_needs_every_region(spark):
     rows = [(1, "Region A", 100.0), (1, "Region B", 200.0), (1, "Métropole de X", 50.0),
             (2, "Region A", 100.0), (2, "Region B", None)]

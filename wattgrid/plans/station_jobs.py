@@ -391,8 +391,14 @@ def station_grid_from(ingested: DataFrame, weights: DataFrame, tl: DataFrame) ->
     return grid.repartition("numer_sta").join(obs.repartition("numer_sta"), ["numer_sta", "ts"], "left")
 
 
-# Stations of a region whose gaps are filled in one task and weighted there.
-STATIONS_TOGETHER = 8
+# Readings of a region's stations whose gaps are filled in one task and weighted there.
+READINGS_TOGETHER = 200_000
+
+
+def grouped_stations(stations: DataFrame, together: int) -> DataFrame:
+    """Add ``_group``: stations of a region that have about ``together`` readings (``_n``) between them."""
+    so_far = F.sum("_n").over(Window.partitionBy("region").orderBy("numer_sta"))
+    return stations.withColumn("_group", F.xxhash64("region", F.floor((so_far - 1) / together)))
 
 
 def station_spans(ingested: DataFrame, weights: DataFrame, tl: DataFrame, measures: list[str] = M,
@@ -400,16 +406,17 @@ def station_spans(ingested: DataFrame, weights: DataFrame, tl: DataFrame, measur
     """The rows of ``station_grid_from`` as stretches between readings (see ``spans``).
 
     ``fill_spans`` makes the grid's rows from them with their gaps filled. Only the
-    readings are shuffled and sorted, once, and not the grid. With ``together``, so many
-    stations of a region meet in a task, which can combine them before any further shuffle.
+    readings are shuffled and sorted, once, and not the grid. With ``together``, stations of
+    a region with about so many readings meet in a task, which can combine them before any
+    further shuffle. Longer series make for fewer stations, not for larger tasks.
     """
-    stations = rd.station_attributes(ingested, ["nom_reg", "code_dep"]).withColumnRenamed("nom_reg", "region")
+    few = ingested.groupBy("numer_sta", "nom_reg", "code_dep").agg(F.count(F.lit(1)).alias("_n"))
+    stations = few.groupBy("numer_sta").agg(F.max("nom_reg").alias("region"), F.max("code_dep").alias("code_dep"), F.sum("_n").alias("_n"))
     w = broadcast_if_small(weights.select(F.col("CODDEP").alias("code_dep"), "ratio"))
-    stations = stations.join(w, "code_dep", "left").select("region", "numer_sta", "ratio")
+    stations = stations.join(w, "code_dep", "left").select("region", "numer_sta", "ratio", "_n")
     rows, key = ingested.select(*rd.READING_KEY, "received_at", *measures), ["numer_sta"]
     if together:
-        in_region = F.row_number().over(Window.partitionBy("region").orderBy("numer_sta")) - 1
-        stations = stations.withColumn("_group", F.xxhash64("region", F.floor(in_region / together))).checkpoint()
+        stations = grouped_stations(stations, together).checkpoint()
         rows, key = rows.join(broadcast_if_small(stations.select("numer_sta", "_group")), "numer_sta"), ["_group", "numer_sta"]
     else:
         stations = stations.checkpoint()
@@ -419,7 +426,7 @@ def station_spans(ingested: DataFrame, weights: DataFrame, tl: DataFrame, measur
     on_line = {m: F.when(F.col("position").isNotNull(), F.col(m)) for m in measures}
     rows = placed.select(*key, F.coalesce("position", F.lit(1)).alias("position"), *[c.alias(m) for m, c in on_line.items()])
     found = spans(rows, key, "position", measures, tl.count()).drop("_group")
-    return found.join(broadcast_if_small(stations.drop("_group")), "numer_sta")
+    return found.join(broadcast_if_small(stations.drop("_group", "_n")), "numer_sta")
 
 
 _WEIGHTS: dict[tuple, DataFrame] = {}
@@ -493,7 +500,7 @@ def regional_weather(spark: SparkSession, data_dir: str, compat: bool = False,
                      mask: DataFrame | None = None) -> DataFrame:
     """Weighted regional weather per region and instant, with the region's mask applied."""
     tl = line(spark, data_dir)
-    stretches = station_spans(readings(spark, data_dir), _weights(spark, data_dir), tl, together=STATIONS_TOGETHER)
+    stretches = station_spans(readings(spark, data_dir), _weights(spark, data_dir), tl, together=READINGS_TOGETHER)
     filled = fill_spans(stretches, "position", M)
     # Each task sums up the stations that it has filled, so few rows are shuffled however many stations there are.
     rolled = weighted_rollup(filled, ["region", "position"], compat=compat)
