@@ -174,6 +174,19 @@ def test_holdout_independent_of_partitioning(spark):
     assert a == b and len(a) == 100
 
 
+def test_holdout_is_exact_with_repeated_keys_and_may_be_empty(spark):
+    df = spark.createDataFrame([("A", i // 4) for i in range(400)], "area string, k long")
+    sizes = [seeded_holdout(df, ["area"], ["k"], f, 42).where("is_holdout").count() for f in (0.0, 0.2, 0.333, 1.0)]
+    assert sizes == [0, 80, 134, 400]
+
+
+def test_holdout_shuffles_only_the_rows_near_its_boundary(spark):
+    df = spark.createDataFrame([("A", i) for i in range(500)], "area string, k long")
+    plan = seeded_holdout(df, ["area"], ["k"], 0.2, 42)._jdf.queryExecution().executedPlan().toString()
+    told, ranked = plan.index("NOT (_r"), plan.index("row_number")
+    assert told < ranked < plan.index("Exchange hashpartitioning") and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_stations_with_longer_series_are_dealt_out_in_smaller_groups(spark):
     from wattgrid.plans.station_jobs import grouped_stations
 
