@@ -71,6 +71,15 @@ def test_region_features_deduplicate_the_readings_once(spark, small_dir):
     assert sum("partial_max_by" in line for line in plan.splitlines()) == 1
 
 
+@pytest.mark.parametrize("rows", [feature_jobs.region_feature_rows, feature_jobs.metro_feature_rows])
+def test_feature_rows_lie_together_by_entity(spark, small_dir, rows):
+    mask = station_jobs.region_mask(spark, small_dir).checkpoint()
+    plan = _plan(rows(spark, small_dir, mask))
+    # The last shuffle goes by the entity alone, so its table is written without another.
+    keys = re.search(r"Exchange hashpartitioning\((.*), \d+\)", plan)[1]
+    assert re.fullmatch(r"(_region|metro|area)#\d+", keys)
+
+
 def test_stations_are_summed_up_before_their_positions_are_shuffled(spark, small_dir):
     plan = _plan(station_jobs.weighted_weather_rollup_compat(spark, small_dir))
     summed, made = plan.index("partial_sum"), plan.index("Generate explode")

@@ -21,9 +21,10 @@ from wattgrid.functions.text import is_metro, nfc
 from wattgrid.functions.timefn import calendar_columns
 from wattgrid.operators import baseline as bl
 from wattgrid.operators import readings as rd
+from wattgrid.operators.timeline import clean_load
 from wattgrid.plans import station_jobs as sj
 from wattgrid.plans import load_jobs as lj
-from wattgrid.plans.common import SQL_CLEAN_LOAD, line, load, sql_with
+from wattgrid.plans.common import SQL_CLEAN_LOAD, line, load, load_raw, sql_with
 from wattgrid.plans.load_jobs import attach_holidays, holiday_calendar
 from wattgrid.session import run_folder
 from wattgrid.sources.entity_tables import read_entity_tables, write_entity_tables
@@ -78,11 +79,12 @@ def _add_calendar(rows: DataFrame, tl: DataFrame, scaled_year: bool) -> DataFram
 
 def region_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame,
                         compat: bool = False) -> DataFrame:
-    """Region feature rows (not yet written) for regions that have stations."""
+    """Region feature rows (not yet written) for regions that have stations, each region's together."""
     ld = load(spark, data_dir)
     tl = line(spark, data_dir)
     weather = sj.regional_weather(spark, data_dir, compat=compat, mask=mask)
-    weather = weather.select(F.col("region").alias("_region"), "ts", *M)
+    # Both sides of the join are dealt out by region alone, which also serves the writing of a table per region.
+    weather = weather.select(F.col("region").alias("_region"), "ts", *M).repartition("_region")
     if compat:
         resid = bl.baseline_residual_compat(ld, tl).select("area", "ts", "estimated_load", "loadDiff")
     else:
@@ -95,6 +97,7 @@ def region_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame,
         resid.filter(~is_metro("area"))
         .withColumn("_region", nfc("area"))
         .join(station_regions, "_region", "left_semi")
+        .repartition("_region")
         .join(weather, ["_region", "ts"], "left")
     )
     rows = attach_holidays(rows, holiday_calendar(spark, data_dir))
@@ -106,8 +109,9 @@ def region_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame,
 
 
 def metro_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame) -> DataFrame:
-    """Metro feature rows (not yet written) for metros that are load areas."""
-    ld = load(spark, data_dir)
+    """Metro feature rows (not yet written) for metros that are load areas, each metro's together."""
+    metros = broadcast_if_small(metro_stations(spark, data_dir).select(F.col("metro").alias("area")))
+    ld = clean_load(load_raw(spark, data_dir).join(metros, "area", "left_semi"))
     tl = line(spark, data_dir)
     series = sj.metro_filled(spark, data_dir, mask=mask)
     areas = ld.select(F.col("area").alias("metro")).distinct()
@@ -121,8 +125,8 @@ def metro_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame) -> D
     station_dep = rd.station_attributes(metro_raw, ["code_dep"]).select(
         F.col("numer_sta").alias("station"), F.col("code_dep").alias("_dep")
     )
-    station_ratio = station_dep.join(broadcast_if_small(weights), "_dep").select("station", "ratio")
-    series = series.join(station_ratio, "station", "left")
+    station_ratio = station_dep.join(broadcast_if_small(weights), "_dep").select("station", "ratio").checkpoint()
+    series = series.join(broadcast_if_small(station_ratio), "station", "left")
     resid = bl.baseline_residual(ld, tl).select(
         F.col("area").alias("metro"), "ts", "estimated_load", "loadDiff"
     )
@@ -140,8 +144,8 @@ def build_features(spark: SparkSession, data_dir: str, folder: str | None = None
     """Write the mask, region and metro feature tables; return their folder."""
     folder = folder or run_folder(spark, "features")
     mask = write_mask(spark, data_dir, folder)
-    write_entity_tables(region_feature_rows(spark, data_dir, mask, compat), f"{folder}/region")
-    write_entity_tables(metro_feature_rows(spark, data_dir, mask), f"{folder}/metro")
+    write_entity_tables(region_feature_rows(spark, data_dir, mask, compat), f"{folder}/region", dealt=True)
+    write_entity_tables(metro_feature_rows(spark, data_dir, mask), f"{folder}/metro", dealt=True)
     return folder
 
 
@@ -152,7 +156,7 @@ def region_features(spark: SparkSession, data_dir: str, folder: str | None = Non
     """
     folder = folder or run_folder(spark, "region_features")
     mask = write_mask(spark, data_dir, folder)
-    write_entity_tables(region_feature_rows(spark, data_dir, mask), f"{folder}/region")
+    write_entity_tables(region_feature_rows(spark, data_dir, mask), f"{folder}/region", dealt=True)
     return read_entity_tables(spark, f"{folder}/region", REGION_FEATURES)
 
 
@@ -160,7 +164,7 @@ def region_features_compat(spark: SparkSession, data_dir: str, folder: str | Non
     """Region feature tables in compatibility mode: plain weighted sums, zero-filled baseline."""
     folder = folder or run_folder(spark, "region_features_compat")
     mask = write_mask(spark, data_dir, folder)
-    write_entity_tables(region_feature_rows(spark, data_dir, mask, compat=True), f"{folder}/region")
+    write_entity_tables(region_feature_rows(spark, data_dir, mask, compat=True), f"{folder}/region", dealt=True)
     return read_entity_tables(spark, f"{folder}/region", REGION_FEATURES)
 
 
@@ -168,7 +172,7 @@ def metro_features(spark: SparkSession, data_dir: str, folder: str | None = None
     """Feature table of every metro, written per metro and read back."""
     folder = folder or run_folder(spark, "metro_features")
     mask = write_mask(spark, data_dir, folder)
-    write_entity_tables(metro_feature_rows(spark, data_dir, mask), f"{folder}/metro")
+    write_entity_tables(metro_feature_rows(spark, data_dir, mask), f"{folder}/metro", dealt=True)
     return read_entity_tables(spark, f"{folder}/metro", METRO_FEATURES)
 
 

@@ -22,13 +22,14 @@ COPIES = "copy string, written timestamp"
 
 
 def write_entity_tables(df: DataFrame, path: str, entity_col: str = "entity",
-                        fmt: str = "parquet") -> None:
+                        fmt: str = "parquet", dealt: bool = False) -> None:
     """Write ``df`` as one folder per entity, replacing the whole table below ``path``.
 
-    ``fmt`` is ``parquet`` or ``csv`` (with a header line, no index column).
+    ``fmt`` is ``parquet`` or ``csv`` (with a header line, no index column). With
+    ``dealt``, each entity's rows already lie together and are not shuffled again.
     """
     copy = f"copy-{uuid.uuid4().hex[:12]}"
-    writer = df.repartition(entity_col).write.partitionBy(entity_col)
+    writer = (df if dealt else df.repartition(entity_col)).write.partitionBy(entity_col)
     if fmt == "csv":
         writer.option("header", True).csv(f"{path}/{copy}")
     else:
