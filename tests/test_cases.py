@@ -96,6 +96,15 @@ def test_weighted_rollup(spark, compat, second, expected):
     assert got == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("compat", [False, True])
+def test_weighted_rollup_of_sums_made_in_groups(spark, compat):
+    rows = [("g", "R", 1, 0.5, 10.0), ("g", "R", 1, 0.25, 20.0), ("h", "R", 1, 0.25, 40.0), ("h", "R", 2, None, 5.0)]
+    df = spark.createDataFrame(rows, "part string, region string, ts long, ratio double, t double")
+    got = weighted_rollup(df, ["region", "ts"], measures=["t"], compat=compat, within="part").orderBy("ts").collect()
+    assert [r.t for r in got] == [20.0, 0.0 if compat else None]
+    assert compat or [r.n_weighted for r in got] == [3, 0]
+
+
 @pytest.mark.parametrize("compat,expected", [(False, None), (True, 0.0)])
 def test_weighted_rollup_with_no_values(spark, compat, expected):
     rows = [("R", 1, 0.75, None), ("R", 1, 0.25, None)]

@@ -80,6 +80,15 @@ def test_feature_rows_lie_together_by_entity(spark, small_dir, rows):
     assert re.fullmatch(r"(_region|metro|area)#\d+", keys)
 
 
+@pytest.mark.parametrize("compat", [False, True])
+def test_weather_meets_the_load_by_area_in_one_shuffle(spark, small_dir, compat):
+    mask = station_jobs.region_mask(spark, small_dir).checkpoint()
+    plan = _plan(feature_jobs.region_feature_rows(spark, small_dir, mask, compat))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    # Readings go by group, loads and summed weather by area, and the mask's few rows by region.
+    assert {re.sub(r"#\d+L?", "", k) for k in keys} == {"_group", "area", "region"}
+
+
 def test_stations_are_summed_up_before_their_positions_are_shuffled(spark, small_dir):
     plan = _plan(station_jobs.weighted_weather_rollup_compat(spark, small_dir))
     summed, made = plan.index("partial_sum"), plan.index("Generate explode")

@@ -77,29 +77,26 @@ def _add_calendar(rows: DataFrame, tl: DataFrame, scaled_year: bool) -> DataFram
     return out
 
 
+def region_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few load areas that are regions with stations: ``area`` and its normalised name ``region``."""
+    areas = load_raw(spark, data_dir).select("area").distinct().filter(~is_metro("area"))
+    stations = readings(spark, data_dir).select(F.col("nom_reg").alias("region")).distinct()
+    return areas.withColumn("region", nfc("area")).join(stations, "region", "left_semi").checkpoint()
+
+
 def region_feature_rows(spark: SparkSession, data_dir: str, mask: DataFrame,
                         compat: bool = False) -> DataFrame:
     """Region feature rows (not yet written) for regions that have stations, each region's together."""
     ld = load(spark, data_dir)
     tl = line(spark, data_dir)
-    weather = sj.regional_weather(spark, data_dir, compat=compat, mask=mask)
-    # Both sides of the join are dealt out by region alone, which also serves the writing of a table per region.
-    weather = weather.select(F.col("region").alias("_region"), "ts", *M).repartition("_region")
+    areas = region_areas(spark, data_dir)
+    # Both sides of the join are dealt out by area alone, which also serves the writing of a table per region.
+    weather = sj.regional_weather(spark, data_dir, compat=compat, mask=mask, areas=areas).select("area", "ts", *M)
     if compat:
         resid = bl.baseline_residual_compat(ld, tl).select("area", "ts", "estimated_load", "loadDiff")
     else:
         resid = bl.baseline_residual(ld, tl).select("area", "ts", "estimated_load", "loadDiff")
-    station_regions = broadcast_if_small(
-        readings(spark, data_dir).select(F.col("nom_reg").alias("_region")).distinct()
-        .checkpoint()
-    )
-    rows = (
-        resid.filter(~is_metro("area"))
-        .withColumn("_region", nfc("area"))
-        .join(station_regions, "_region", "left_semi")
-        .repartition("_region")
-        .join(weather, ["_region", "ts"], "left")
-    )
+    rows = resid.join(broadcast_if_small(areas), "area", "left_semi").join(weather, ["area", "ts"], "left")
     rows = attach_holidays(rows, holiday_calendar(spark, data_dir))
     rows = _add_calendar(rows, tl, scaled_year=True)
     return rows.select(

@@ -408,7 +408,7 @@ def station_spans(ingested: DataFrame, weights: DataFrame, tl: DataFrame, measur
     ``fill_spans`` makes the grid's rows from them with their gaps filled. Only the
     readings are shuffled and sorted, once, and not the grid. With ``together``, stations of
     a region with about so many readings meet in a task, which can combine them before any
-    further shuffle. Longer series make for fewer stations, not for larger tasks.
+    further shuffle; ``_group`` tells which. Longer series make for fewer stations, not for larger tasks.
     """
     few = ingested.groupBy("numer_sta", "nom_reg", "code_dep").agg(F.count(F.lit(1)).alias("_n"))
     stations = few.groupBy("numer_sta").agg(F.max("nom_reg").alias("region"), F.max("code_dep").alias("code_dep"), F.sum("_n").alias("_n"))
@@ -417,15 +417,17 @@ def station_spans(ingested: DataFrame, weights: DataFrame, tl: DataFrame, measur
     rows, key = ingested.select(*rd.READING_KEY, "received_at", *measures), ["numer_sta"]
     if together:
         stations = grouped_stations(stations, together).checkpoint()
-        rows, key = rows.join(broadcast_if_small(stations.select("numer_sta", "_group")), "numer_sta"), ["_group", "numer_sta"]
+        key = ["_group", "numer_sta"]
+        rows = rows.join(broadcast_if_small(stations.select(*key)), "numer_sta").repartition("_group")
     else:
         stations = stations.checkpoint()
-    latest = rd.latest_versions(rows.repartition(key[0]), key=[*key, "date"])
+        rows = rows.repartition("numer_sta")
+    latest = rd.latest_versions(rows, key=[*key, "date"])
     placed = latest.join(broadcast_if_small(tl.select(F.col("ts").alias("date"), "position")), "date", "left")
     # Readings between two instants count for nothing but keep their station in the grid.
     on_line = {m: F.when(F.col("position").isNotNull(), F.col(m)) for m in measures}
     rows = placed.select(*key, F.coalesce("position", F.lit(1)).alias("position"), *[c.alias(m) for m, c in on_line.items()])
-    found = spans(rows, key, "position", measures, tl.count()).drop("_group")
+    found = spans(rows, key, "position", measures, tl.count())
     return found.join(broadcast_if_small(stations.drop("_group", "_n")), "numer_sta")
 
 
@@ -497,13 +499,21 @@ SELECT region, numer_sta, ts, ratio, {_MEASURE_LIST} FROM interp
 
 
 def regional_weather(spark: SparkSession, data_dir: str, compat: bool = False,
-                     mask: DataFrame | None = None) -> DataFrame:
-    """Weighted regional weather per region and instant, with the region's mask applied."""
+                     mask: DataFrame | None = None, areas: DataFrame | None = None) -> DataFrame:
+    """Weighted regional weather per region and instant, with the region's mask applied.
+
+    With ``areas`` (``area, region``), per load area instead. Rows are then dealt out by
+    ``area``, as the load is, so that neither is shuffled again to be joined.
+    """
     tl = line(spark, data_dir)
     stretches = station_spans(readings(spark, data_dir), _weights(spark, data_dir), tl, together=READINGS_TOGETHER)
+    keys, within = ["region", "position"], None
+    if areas is not None:
+        stretches = stretches.join(broadcast_if_small(areas), "region")
+        keys, within = ["area", *keys], "_group"
     filled = fill_spans(stretches, "position", M)
     # Each task sums up the stations that it has filled, so few rows are shuffled however many stations there are.
-    rolled = weighted_rollup(filled, ["region", "position"], compat=compat)
+    rolled = weighted_rollup(filled, keys, compat=compat, within=within)
     rolled = rolled.join(broadcast_if_small(tl.select("ts", "position")), "position").drop("position")
     mask = mask if mask is not None else region_mask(spark, data_dir).checkpoint()
     return q.apply_mask(rolled, q.mask_wide(mask), "region")
