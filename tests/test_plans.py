@@ -3,6 +3,7 @@ and that no job pairs rows by a cartesian product."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -89,6 +90,19 @@ def test_weather_meets_the_load_by_area_in_one_shuffle(spark, small_dir, compat)
     assert {re.sub(r"#\d+L?", "", k) for k in keys} == {"_group", "area", "region"}
 
 
+def test_readings_are_dealt_to_more_tasks_if_stations_have_more_of_them(spark):
+    def tasks(readings: int) -> int:
+        times = [dt.datetime(2021, 1, 1) + dt.timedelta(minutes=30 * i) for i in range(readings)]
+        rows = [(t, f"s{s}", "01", "R", t, 280.0) for s in range(6) for t in times]
+        ingested = spark.createDataFrame(rows, "date timestamp, numer_sta string, code_dep string, nom_reg string, received_at timestamp, t double")
+        weights = spark.createDataFrame([("01", 1.0)], "CODDEP string, ratio double")
+        line = spark.createDataFrame([(t, i + 1) for i, t in enumerate(times)], "ts timestamp, position long")
+        plan = _plan(station_jobs.station_spans(ingested, weights, line, ["t"], together=30))
+        return int(re.search(r"hashpartitioning\(_group#\d+L?, (\d+)\)", plan)[1])
+
+    assert [tasks(5), tasks(10), tasks(30)] == [2, 4, 12]
+
+
 def test_stations_are_summed_up_before_their_positions_are_shuffled(spark, small_dir):
     plan = _plan(station_jobs.weighted_weather_rollup_compat(spark, small_dir))
     summed, made = plan.index("partial_sum"), plan.index("Generate explode")

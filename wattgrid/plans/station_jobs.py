@@ -418,7 +418,9 @@ def station_spans(ingested: DataFrame, weights: DataFrame, tl: DataFrame, measur
     if together:
         stations = grouped_stations(stations, together).checkpoint()
         key = ["_group", "numer_sta"]
-        rows = rows.join(broadcast_if_small(stations.select(*key)), "numer_sta").repartition("_group")
+        # More tasks for more groups: a task has few of them, however many readings there are.
+        n_tasks = max(1, 2 * stations.select("_group").distinct().count())
+        rows = rows.join(broadcast_if_small(stations.select(*key)), "numer_sta").repartition(n_tasks, "_group")
     else:
         stations = stations.checkpoint()
         rows = rows.repartition("numer_sta")
